@@ -1,0 +1,116 @@
+"""Keyed state machines over ordered rows, for logic that is sequential by nature.
+
+Most per-key logic in this library is declarative (windows, running frames).
+Timers that are armed, cancelled and fired by earlier rows are not: each
+decision depends on the previous one. :func:`ordered_scan` runs such a state
+machine in batch: rows are hash-partitioned by key and sorted within each
+partition, then streamed through ``mapInPandas`` in Arrow batches. A key's
+state (a few scalars) is carried from one batch to the next, so memory stays
+bounded however many rows a key has; no key is collected whole.
+
+The streaming form of the same machines uses ``transformWithStateInPandas``
+(see :mod:`tidepool.streaming.stateful`).
+"""
+
+from __future__ import annotations
+
+from typing import Callable, Iterator
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# Python workers receive this module's classes by value, so the machines run
+# without the package being installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class KeyedMachine:
+    """A per-key state machine. Subclasses implement :meth:`step` and, optionally, :meth:`finish`.
+
+    ``step(key, state, row)`` returns ``(new_state, outputs)`` where outputs is a
+    list of tuples in the output schema's order; ``finish(key, state)`` returns
+    outputs still owed at the end of the input (timers that fire with no
+    further rows).
+    """
+
+    def initial(self):
+        return None
+
+    def step(self, key, state, row) -> tuple[object, list[tuple]]:
+        raise NotImplementedError
+
+    def finish(self, key, state) -> list[tuple]:
+        return []
+
+
+def ordered_scan(df: DataFrame, keys: list[str], order: list[str], machine: KeyedMachine, out_schema: str,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Run ``machine`` over each key's rows in ``order``; returns its outputs."""
+    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    ordered = df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+    cols = df.columns
+    key_idx = [cols.index(k) for k in keys]
+    out_cols = [f.strip().split(" ")[0] for f in out_schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current_key = object()
+        state = None
+        for pdf in batches:
+            out: list[tuple] = []
+            for row in pdf.itertuples(index=False, name=None):
+                key = tuple(row[i] for i in key_idx)
+                if key != current_key:
+                    if isinstance(current_key, tuple):
+                        out.extend(machine.finish(current_key, state))
+                    current_key, state = key, machine.initial()
+                state, emitted = machine.step(key, state, dict(zip(cols, row)))
+                out.extend(emitted)
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+        if isinstance(current_key, tuple):
+            tail = machine.finish(current_key, state)
+            if tail:
+                yield pd.DataFrame(tail, columns=out_cols)
+
+    return ordered.mapInPandas(run, out_schema)
+
+
+class RisingTimer(KeyedMachine):
+    """Alert when a value keeps rising for ``duration_ms`` without a fall.
+
+    The previous value starts at 0.0 and always updates; a row whose previous
+    value is 0.0 does nothing else. A rise arms a timer at ``ts + duration``
+    unless one is armed; a fall cancels it; an equal value does nothing. A
+    timer fires at its time unless a row before that time cancels it; rows at
+    or after the time come after the firing. It also fires with no further rows.
+    """
+
+    def __init__(self, duration_ms: int, message: Callable[[str], str], ts: str, value: str):
+        self.duration_ms, self.message, self.ts, self.value = duration_ms, message, ts, value
+
+    def initial(self):
+        return (0.0, None)
+
+    def _fire(self, key, armed):
+        return [(key[0], armed, armed + self.duration_ms, self.message(key[0]))]
+
+    def step(self, key, state, row):
+        prev, armed_at = state
+        t, v = int(row[self.ts]), float(row[self.value])
+        out: list[tuple] = []
+        if armed_at is not None and t >= armed_at + self.duration_ms:
+            out = self._fire(key, armed_at)
+            armed_at = None
+        if prev != 0.0:
+            if v > prev and armed_at is None:
+                armed_at = t
+            elif v < prev:
+                armed_at = None
+        return (v, armed_at), out
+
+    def finish(self, key, state):
+        prev, armed_at = state
+        return self._fire(key, armed_at) if armed_at is not None else []
