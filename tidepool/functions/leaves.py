@@ -16,6 +16,11 @@ def parse(payload: Column | str) -> Column:
     return F.try_parse_json(payload)
 
 
+def bracketed(payload: Column) -> Column:
+    """Text that starts with '{' or '[' and ends with '}' or ']' (no trailing junk after the value)."""
+    return F.trim(payload).rlike(r"^[\[{][\s\S]*[\]}]$")
+
+
 def as_array(v: Column) -> Column:
     """The elements of a JSON array, else null."""
     return F.try_variant_get(v, "$", "array<variant>")

@@ -39,7 +39,8 @@ def decode_payloads(raw: DataFrame, payload_col: str = "payload") -> tuple[DataF
     of a valid payload (array elements that are not objects are skipped but
     keep their positions). Rejects carry ``record_id`` and a reason.
     """
-    parsed = raw.withColumn("_v", J.parse(F.col(payload_col))).withColumn("_objs", J.objects_of(F.col("_v")))
+    parsed = raw.withColumn("_v", J.parse(F.col(payload_col))).withColumn(
+        "_objs", F.when(J.bracketed(F.col(payload_col)), J.objects_of(F.col("_v"))))
     reason = (F.when(F.col(payload_col).isNull(), "null payload")
               .when(F.trim(F.col(payload_col)) == "", "empty payload")
               .when(F.col("_v").isNull(), "malformed json")
@@ -308,7 +309,7 @@ def web_requests(request_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = request_log.select("record_id", "payload", J.parse(F.col("payload")).alias("v"))
     v = F.col("v")
     ts = J.digit_seconds(v, "$.time")
-    ok_obj = J.is_object(v)
+    ok_obj = J.is_object(v) & J.bracketed(F.col("payload"))
     ok_time = ts.isNotNull() & (ts >= MIN_EPOCH_S) & (ts < MAX_EPOCH_S)
     reason = (F.when(F.col("payload").isNull(), "null payload")
               .when(v.isNull(), "malformed json")
