@@ -60,6 +60,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.9g}")
@@ -71,8 +73,6 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
-    if isinstance(v, int):
-        return float(v) if abs(v) < 2 ** 53 else v
     return v
 
 

@@ -210,9 +210,10 @@ def early_results(readings: DataFrame, size_ms: int = 30_000, every_ms: int = 10
         F.col("_first"), F.col("_ws") + size_ms, F.lit(every_ms).cast("bigint"))).alias("_tick"))
     filled = grid.join(per_tick, ["sensor_id", "_ws", "_tick"], "left")
     run = Window.partitionBy("sensor_id", "_ws").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
-    out = filled.select("sensor_id", "_ws", "_tick", F.sum(F.coalesce("_c", F.lit(0))).over(run).alias("count"))
+    out = filled.select("sensor_id", "_ws", "_tick", F.sum(F.coalesce("_c", F.lit(0))).over(run).alias("reading_count"))
     return out.select("sensor_id", F.timestamp_millis(F.col("_ws") + size_ms).alias("window_end"),
-                      F.timestamp_millis("_tick").alias("eval_time"), F.col("count").cast("bigint").alias("count"),
+                      F.timestamp_millis("_tick").alias("eval_time"),
+                      F.col("reading_count").cast("bigint").alias("reading_count"),
                       (F.col("_tick") == F.col("_ws") + size_ms).alias("is_final"))
 
 
