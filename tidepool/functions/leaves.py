@@ -17,8 +17,20 @@ def parse(payload: Column | str) -> Column:
 
 
 def bracketed(payload: Column) -> Column:
-    """Text that starts with '{' or '[' and ends with '}' or ']' (no trailing junk after the value)."""
-    return F.trim(payload).rlike(r"^[\[{][\s\S]*[\]}]$")
+    """Text that starts with '{' or '[' and ends with '}' or ']' (no junk after the value)."""
+    t = F.trim(payload)
+    return F.substring(t, 1, 1).isin("{", "[") & F.substring(t, -1, 1).isin("}", "]")
+
+
+def bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` as a bound variable.
+
+    Catalyst may inline a projected column into every filter and expression
+    that uses it; for an expensive value such as a parsed JSON payload that
+    means parsing again per use. Inside a higher-order function the value is
+    a lambda variable, computed once per row.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
 
 
 def as_array(v: Column) -> Column:

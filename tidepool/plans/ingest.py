@@ -38,18 +38,27 @@ def decode_payloads(raw: DataFrame, payload_col: str = "payload") -> tuple[DataF
     A valid payload is JSON holding an object or an array. One row per object
     of a valid payload (array elements that are not objects are skipped but
     keep their positions). Rejects carry ``record_id`` and a reason.
+
+    The payload is parsed once per record: the parsed value is bound inside a
+    higher-order function and the per-record result is expanded with an outer
+    ``inline``, so no filter is pushed below the parse (which would parse again).
     """
-    parsed = raw.withColumn("_v", J.parse(F.col(payload_col))).withColumn(
-        "_objs", F.when(J.bracketed(F.col(payload_col)), J.objects_of(F.col("_v"))))
-    reason = (F.when(F.col(payload_col).isNull(), "null payload")
-              .when(F.trim(F.col(payload_col)) == "", "empty payload")
-              .when(F.col("_v").isNull(), "malformed json")
-              .otherwise("not an object or array"))
-    rejects = _reject_frame(parsed.where(F.col("_objs").isNull()), reason)
+    payload = F.col(payload_col)
+
+    def per_record(v: Column) -> Column:
+        objs = J.objects_of(v)
+        good = F.transform(objs, lambda e, i: F.struct(
+            i.cast("int").alias("env_pos"), e.alias("env"), F.lit(None).cast("string").alias("reason")))
+        reason = (F.when(payload.isNull(), "null payload").when(F.trim(payload) == "", "empty payload")
+                  .when(v.isNull() | ~J.bracketed(payload), "malformed json").otherwise("not an object or array"))
+        bad = F.array(F.struct(F.lit(None).cast("int").alias("env_pos"), F.lit(None).cast("variant").alias("env"),
+                               reason.alias("reason")))
+        return F.when(J.bracketed(payload) & objs.isNotNull(), good).otherwise(bad)
+
     keep = [c for c in raw.columns if c != payload_col]
-    envelopes = (parsed.where(F.col("_objs").isNotNull())
-                 .select(*keep, F.posexplode("_objs").alias("env_pos", "env"))
-                 .where(J.is_object(F.col("env"))))
+    decoded = raw.select(*keep, F.inline_outer(J.bind(J.parse(payload), per_record)))
+    envelopes = decoded.where(F.col("env").isNotNull() & J.is_object(F.col("env"))).drop("reason")
+    rejects = _reject_frame(decoded.where(F.col("reason").isNotNull()), F.col("reason"))
     return envelopes, rejects
 
 
@@ -112,9 +121,14 @@ GOODS_LONGS = ["sales_number", "platform_sales_number", "coupon", "platform_pric
 GOODS_DOUBLES = ["price", "min_price", "seckill_min_price"]
 
 
-def _goods_entries(envelopes: DataFrame, platforms, item_time_path: str | None) -> DataFrame:
+def _goods_entries(envelopes: DataFrame, platforms, item_fields: dict[str, Column]) -> DataFrame:
+    """One row per non-null goods entry. Item-level fields are read before the goods
+    list is exploded, so the (large) item value is not copied onto every goods row."""
     items = envelope_items(envelopes, platforms, GOODS_TYPE)
-    return (items.select("*", F.posexplode(J.array_of(F.col("item"), "$.goodsInfoList")).alias("goods_pos", "g"))
+    slim = items.select("record_id", "env_pos", "item_pos", "sid", "env_time",
+                        *[c.alias(n) for n, c in item_fields.items()],
+                        J.array_of(F.col("item"), "$.goodsInfoList").alias("_gl"))
+    return (slim.select(*[c for c in slim.columns if c != "_gl"], F.posexplode("_gl").alias("goods_pos", "g"))
             .where(F.col("g").isNotNull() & ~F.is_variant_null(F.col("g")))
             .withColumn("goods_pos", F.col("goods_pos").cast("int")))
 
@@ -126,11 +140,13 @@ def goods_snapshots(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     absent or junk); ``promote_remark`` stays null when absent; ``images`` is
     kept as JSON text. Redelivered copies are kept: they are separate records.
     """
-    entries = _timed(_goods_entries(envelopes, MAIN_PLATFORM, "$.time"), J.digit_seconds(F.col("item"), "$.time"))
-    g, it = F.col("g"), F.col("item")
+    it = F.col("item")
+    fields = {"room_id": J.text(it, "$.uid"), "live_id": J.text(it, "$.liveId"),
+              "_it_time": J.digit_seconds(it, "$.time")}
+    entries = _timed(_goods_entries(envelopes, MAIN_PLATFORM, fields), F.col("_it_time"))
+    g = F.col("g")
     rows = entries.where(F.col("ts").isNotNull()).select(
-        "record_id", "env_pos", "item_pos", "goods_pos", F.col("sid").alias("platform_id"),
-        J.text(it, "$.uid").alias("room_id"), J.text(it, "$.liveId").alias("live_id"),
+        "record_id", "env_pos", "item_pos", "goods_pos", F.col("sid").alias("platform_id"), "room_id", "live_id",
         "ts", F.timestamp_seconds("ts").alias("ts_at"), day_key(F.col("ts")).alias("date"),
         J.text(g, "$.promotion_id").alias("promotion_id"), J.text(g, "$.product_id").alias("product_id"),
         J.text(g, "$.title").alias("title"),
@@ -149,18 +165,21 @@ def _ms_to_s(v: Column, path: str) -> Column:
 
 def conform_platform_goods(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Goods listings of the secondary platforms in the main goods layout."""
-    entries = _goods_entries(envelopes, ["p2", "p3"], None)
-    g, it, sid = F.col("g"), F.col("item"), F.col("sid")
-    p2_ts = F.coalesce(_ms_to_s(g, "$.timeStamp"), _ms_to_s(it, "$.TimeStamp"))
-    p3_ts = F.coalesce(J.long_value(g, "$.timestamp"), J.long_value(it, "$.timestamp"))
+    it = F.col("item")
+    fields = {"_author": J.text(it, "$.AuthorId"), "_live": J.text(it, "$.LiveId"),
+              "_ms": _ms_to_s(it, "$.TimeStamp"), "_s": J.long_value(it, "$.timestamp")}
+    entries = _goods_entries(envelopes, ["p2", "p3"], fields)
+    g, sid = F.col("g"), F.col("sid")
+    p2_ts = F.coalesce(_ms_to_s(g, "$.timeStamp"), F.col("_ms"))
+    p3_ts = F.coalesce(J.long_value(g, "$.timestamp"), F.col("_s"))
     ts = F.coalesce(F.when(sid == "p2", p2_ts).otherwise(p3_ts), F.col("env_time"))
     p2 = sid == "p2"
     shaped = entries.select(
         "record_id", "env_pos", "item_pos", "goods_pos", sid.alias("platform_id"),
         F.when(p2, J.text(g, "$.id")).otherwise(J.text(g, "$.promotion_id")).alias("promotion_id"),
-        F.when(p2, F.coalesce(J.text(g, "$.userId"), J.text(it, "$.AuthorId")))
+        F.when(p2, F.coalesce(J.text(g, "$.userId"), F.col("_author")))
         .otherwise(J.text(g, "$.room_id")).alias("room_id"),
-        F.when(p2, F.coalesce(J.text(g, "$.LiveId"), J.text(it, "$.LiveId")))
+        F.when(p2, F.coalesce(J.text(g, "$.LiveId"), F.col("_live")))
         .otherwise(J.text(g, "$.live_id")).alias("live_id"),
         ts.alias("ts"),
         F.coalesce(F.when(p2, J.long_value(g, "$.soldNum")).otherwise(J.long_value(g, "$.sales_number")),
@@ -306,22 +325,23 @@ MAX_EPOCH_S = 4102444800     # 2100-01-01T00:00:00Z
 
 def web_requests(request_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Request log records to typed rows; non-objects and records without a plausible time are rejected."""
-    parsed = request_log.select("record_id", "payload", J.parse(F.col("payload")).alias("v"))
-    v = F.col("v")
-    ts = J.digit_seconds(v, "$.time")
-    ok_obj = J.is_object(v) & J.bracketed(F.col("payload"))
-    ok_time = ts.isNotNull() & (ts >= MIN_EPOCH_S) & (ts < MAX_EPOCH_S)
-    reason = (F.when(F.col("payload").isNull(), "null payload")
-              .when(v.isNull(), "malformed json")
-              .when(~ok_obj, "not an object")
-              .otherwise("no usable time"))
-    good = parsed.where(ok_obj & ok_time)
-    rows = good.select(
-        "record_id", F.coalesce(J.text(v, "$.url"), F.lit("")).alias("url"),
-        J.text(v, "$.xhlid").alias("visitor_id"), F.coalesce(J.text(v, "$.ip"), F.lit("")).alias("ip"),
-        ts.alias("ts"), F.timestamp_seconds(ts).alias("ts_at"), J.json_text(v, "$.input").alias("input_json"))
-    rejects = parsed.where(~(F.coalesce(ok_obj, F.lit(False)) & F.coalesce(ok_time, F.lit(False)))) \
-        .select("record_id", reason.alias("reason"))
+    payload = F.col("payload")
+
+    def per_record(v: Column) -> Column:
+        ts = J.digit_seconds(v, "$.time")
+        ok_obj = F.coalesce(J.is_object(v) & J.bracketed(payload), F.lit(False))
+        ok_time = F.coalesce(ts.isNotNull() & (ts >= MIN_EPOCH_S) & (ts < MAX_EPOCH_S), F.lit(False))
+        reason = (F.when(payload.isNull(), "null payload").when(v.isNull() | ~J.bracketed(payload), "malformed json")
+                  .when(~ok_obj, "not an object").when(~ok_time, "no usable time"))
+        return F.struct(
+            reason.alias("reason"), F.coalesce(J.text(v, "$.url"), F.lit("")).alias("url"),
+            J.text(v, "$.xhlid").alias("visitor_id"), F.coalesce(J.text(v, "$.ip"), F.lit("")).alias("ip"),
+            ts.alias("ts"), J.json_text(v, "$.input").alias("input_json"))
+
+    decoded = request_log.select("record_id", F.inline_outer(F.array(J.bind(J.parse(payload), per_record))))
+    rows = decoded.where(F.col("reason").isNull()).select(
+        "record_id", "url", "visitor_id", "ip", "ts", F.timestamp_seconds("ts").alias("ts_at"), "input_json")
+    rejects = decoded.where(F.col("reason").isNotNull()).select("record_id", "reason")
     return rows, rejects
 
 
