@@ -34,9 +34,16 @@ CASES = [
     (sensors.readings_summary, Q.READINGS_SUMMARY_SQL),
     (sensors.average_every_three, Q.AVERAGE_EVERY_THREE_SQL),
     (sensors.sliding_count_window, Q.SLIDING_COUNT_WINDOW_SQL),
+    (sensors.running_concat, Q.RUNNING_CONCAT_SQL),
 ]
 
 
+def test_running_concat_example(spark):
+    df = spark.createDataFrame([(1, "a", 10, 3), (2, "a", 20, 5), (3, "a", 30, 7)],
+                               "switch_id long, sensor_id string, switch_ms long, duration_ms long")
+    assert S.switch_duration_history(df).orderBy("switch_id").collect()[-1].text == "Contains:3 and 5 and 7"
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)

@@ -155,3 +155,8 @@ def sliding_count_window(spark, data_dir):
 def kmeans_sensor_profiles(spark, data_dir):
     """Sensors clustered by temperature profile."""
     return S.kmeans_sensor_profiles(_r(spark, data_dir))
+
+
+def running_concat(spark, data_dir):
+    """Running list of the durations each sensor's switches carried."""
+    return S.switch_duration_history(read_table(spark, data_dir, "gate_switches"))

@@ -318,3 +318,10 @@ def kmeans_sensor_profiles(readings: DataFrame, k: int = 4, max_iter: int = 20,
                    predictionCol="cluster").fit(scaled)
     out = model.transform(scaled)
     return out.select("sensor_id", F.col("cluster").cast("int").alias("cluster"), *features, "n")
+
+
+def switch_duration_history(switches: DataFrame) -> DataFrame:
+    """For each switch, 'Contains:' and every duration the sensor has received so far, joined by ' and '."""
+    out = A.running_concat(switches, KEY, ["switch_ms", "switch_id"], "duration_ms", prefix="Contains:",
+                           sep=" and ")
+    return out.select("switch_id", "sensor_id", "text")

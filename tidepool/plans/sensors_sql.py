@@ -151,3 +151,10 @@ SELECT sensor_id, rn AS row_no, CAST(least(rn, 5) AS INTEGER) AS n_rows, s AS su
                                 ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS s
   FROM {_V} {_W})
 WHERE rn % 2 = 0"""
+
+RUNNING_CONCAT_SQL = """
+SELECT switch_id, sensor_id,
+       'Contains:' || string_agg(CAST(duration_ms AS VARCHAR), ' and ') OVER (
+           PARTITION BY sensor_id ORDER BY switch_ms, switch_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS text
+FROM gate_switches"""
