@@ -13,6 +13,7 @@ CASES = [
     (commerce.extract_promo_terms, S.EXTRACT_PROMO_TERMS_SQL),
     (commerce.bucketed_sales, S.BUCKETED_SALES_SQL),
     (commerce.bucketed_platform_sales, S.BUCKETED_PLATFORM_SALES_SQL),
+    (commerce.attribute_sales, S.ATTRIBUTE_SALES_SQL),
     (commerce.snapshot_sales_delta, S.SNAPSHOT_SALES_DELTA_SQL),
     (commerce.latest_sales, S.LATEST_SALES_SQL),
     (commerce.sales_increment, S.SALES_INCREMENT_SQL),
@@ -38,6 +39,10 @@ GOODS_SCHEMA = ("promotion_id string, room_id string, live_id string, ts long, s
                 "seckill_min_price double, min_price double, promote_remark string, coupon long")
 
 
+def _with_platform(df):
+    return df.withColumn("platform_sales_number", F.col("sales_number")).withColumn("platform_price", F.lit(0).cast("long"))
+
+
 def test_effective_price_rules(spark):
     # Made-up listings: spend-and-save remark, full-width comma, malformed term, coupon below price.
     rows = [("a", "r", "l", 1, 0, 0.0, 20000.0, "满189元,省1.00元", 500),
@@ -51,10 +56,10 @@ def test_effective_price_rules(spark):
 
 def test_bucketed_sales_telescopes(spark):
     # One made-up listing polled across two buckets, with a duplicate reading and a counter step back.
-    goods = spark.createDataFrame(
+    goods = _with_platform(spark.createDataFrame(
         [("p", "r", "l", 0, 10, 0.0, 100.0, None, 0), ("p", "r", "l", 100, 15, 0.0, 100.0, None, 0),
          ("p", "r", "l", 100, 14, 0.0, 100.0, None, 0), ("p", "r", "l", 310, 12, 0.0, 100.0, None, 0),
-         ("p", "r", "l", 400, 30, 0.0, 100.0, None, 0)], GOODS_SCHEMA)
+         ("p", "r", "l", 400, 30, 0.0, 100.0, None, 0)], GOODS_SCHEMA))
     anchors = spark.createDataFrame([("r", 50, 7, 9)], "room_id string, ts long, online_viewers int, total_viewers int")
     got = sorted((r.time_t, r.sn_add, r.max_online_viewers) for r in C.bucketed_sales(goods, anchors).collect())
     # bucket 0: (15-10) + (12-15) = 2; bucket 300: 30-12 = 18

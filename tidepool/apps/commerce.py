@@ -21,8 +21,10 @@ def bucketed_platform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, audience-shared and capped sales with manual fixes applied."""
-    g, a = goods(spark, data_dir), anchors(spark, data_dir)
-    return commerce.attribute_sales(commerce.bucketed_sales(g, a), commerce.bucketed_platform_sales(g, a),
+    buckets = commerce.listing_buckets(goods(spark, data_dir))
+    audience = commerce.audience_per_bucket(anchors(spark, data_dir))
+    return commerce.attribute_sales(commerce.bucketed_sales_from(buckets, audience),
+                                    commerce.bucketed_platform_sales_from(buckets, audience),
                                     read_table(spark, data_dir, "sales_fixes"),
                                     read_table(spark, data_dir, "price_fixes"))
 

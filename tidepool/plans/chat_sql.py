@@ -46,3 +46,6 @@ k AS (SELECT from_id, count(*) AS k FROM chats GROUP BY from_id)
 SELECT from_id, unnest(range(1, k + 1)) AS msg_count, true AS is_add FROM k
 UNION ALL
 SELECT from_id, unnest(range(1, k)) AS msg_count, false AS is_add FROM k WHERE k > 1"""
+
+CHAT_COUNT_TABLE_SQL = CHAT_CTES + """
+SELECT from_id, count(*) AS msg_count FROM chats GROUP BY from_id"""

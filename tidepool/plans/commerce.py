@@ -51,6 +51,7 @@ def _price_parts(prefix: str = "") -> list[Column]:
 
 
 def _merge_price_parts(prefix: str = "") -> list[Column]:
+    """Roll price parts named ``<prefix>seckill`` etc. up to seckill, low, remark, coupon."""
     return [F.max(prefix + "seckill").alias("seckill"), F.min(prefix + "low").alias("low"),
             F.max(prefix + "remark").alias("remark"), F.max(prefix + "coupon").alias("coupon")]
 
@@ -109,6 +110,62 @@ def _first_last(counter: str, keep: Column | None = None) -> list[Column]:
     return [F.max(first)["v"].alias("first_sn"), F.max(last)["v"].alias("last_sn")]
 
 
+def listing_buckets(goods: DataFrame) -> DataFrame:
+    """Per listing and five-minute bucket, every partial aggregate the bucketed jobs need.
+
+    First and last readings of both counters (the platform counter only over
+    rows with a positive platform counter and a real list price), and the
+    max/min price fields over all rows and over rows with a positive platform
+    counter. All are mergeable, so they are combined map-side; both bucketed
+    variants read this one aggregate (its exchange is reused), and columns a
+    job does not use are pruned away by the optimizer.
+    """
+    counted = F.col("platform_sales_number") > 0
+    real_price = ~F.floor(F.col("min_price") / 100).isin(PLACEHOLDER_PRICES)
+    rows = goods.select(*G, "ts", "sales_number", "platform_sales_number", "seckill_min_price", "min_price",
+                        "promote_remark", "coupon", "platform_price", counted.alias("_c"),
+                        (counted & real_price).alias("_ok"), bucket_start(F.col("ts"), BUCKET_S).alias("time_t"))
+
+    def when_c(col: str) -> Column:
+        return F.when(F.col("_c"), F.col(col))
+
+    plat_first_last = [c.alias("plat_" + n) for c, n in
+                       zip(_first_last("platform_sales_number", F.col("_ok")), ["first_sn", "last_sn"])]
+    return rows.groupBy(*G, "time_t").agg(
+        *_first_last("sales_number"), *_price_parts("p_"), *plat_first_last,
+        F.max(when_c("seckill_min_price")).alias("c_seckill"), F.min(when_c("min_price")).alias("c_low"),
+        F.max(when_c("promote_remark")).alias("c_remark"), F.max(when_c("coupon")).alias("c_coupon"),
+        F.min(when_c("platform_price")).alias("c_plat"), F.max(when_c("sales_number")).alias("c_smax"),
+        F.min(when_c("sales_number")).alias("c_smin"), F.max(F.col("_c").cast("int")).alias("_any_c"))
+
+
+def _sales_rows(buckets: DataFrame, price: DataFrame, audience: DataFrame, first: str, last: str,
+                extra: list[str]) -> DataFrame:
+    sales = _bucket_sales(buckets.where(F.col(first).isNotNull())
+                          .select(*G, "time_t", F.col(first).alias("first_sn"), F.col(last).alias("last_sn")))
+    sales = sales.where(F.col("sn_add") != 0).join(price, "promotion_id")
+    out = sales.join(audience, ["room_id", "time_t"], "left")
+    return out.where(F.col("sn_add") > 0).select(
+        *G, "time_t", "sn_add", "min_price", "max_online_viewers", "uv", *extra)
+
+
+def bucketed_sales_from(buckets: DataFrame, audience: DataFrame) -> DataFrame:
+    price = _priced(buckets.groupBy("promotion_id").agg(*_merge_price_parts("p_")))
+    price = price.where(F.col("effective_price") > 0).select("promotion_id", F.col("effective_price").alias("min_price"))
+    return _sales_rows(buckets, price, audience, "first_sn", "last_sn", [])
+
+
+def bucketed_platform_sales_from(buckets: DataFrame, audience: DataFrame) -> DataFrame:
+    per_promo = buckets.where(F.col("_any_c") == 1).groupBy("promotion_id").agg(
+        *_merge_price_parts("c_"), F.min("c_plat").alias("plat"),
+        (F.max("c_smax") - F.min("c_smin")).alias("max_sales"))
+    base = (F.when(F.col("seckill") > 0, F.col("seckill"))
+            .when(F.col("plat") > 0, F.col("plat").cast("double")).otherwise(F.col("low")))
+    price = _priced(per_promo, base).where(F.col("effective_price") > 0) \
+        .select("promotion_id", F.col("effective_price").alias("min_price"), "max_sales")
+    return _sales_rows(buckets, price, audience, "plat_first_sn", "plat_last_sn", ["max_sales"])
+
+
 def bucketed_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     """Units sold per listing and five-minute bucket at the effective price, with the room's audience.
 
@@ -117,16 +174,7 @@ def bucketed_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     combined map-side). The promotion price rolls up from those partial rows;
     the audience is a partial aggregate per room and bucket.
     """
-    rows = goods.select(*G, "ts", "sales_number", "seckill_min_price", "min_price", "promote_remark", "coupon",
-                        bucket_start(F.col("ts"), BUCKET_S).alias("time_t"))
-    buckets = rows.groupBy(*G, "time_t").agg(*_first_last("sales_number"), *_price_parts("p_"))
-    price = _priced(buckets.groupBy("promotion_id").agg(*_merge_price_parts("p_")))
-    price = price.where(F.col("effective_price") > 0).select("promotion_id", F.col("effective_price").alias("min_price"))
-    sales = _bucket_sales(buckets.select(*G, "time_t", "first_sn", "last_sn"))
-    sales = sales.where(F.col("sn_add") != 0).join(price, "promotion_id")
-    out = sales.join(audience_per_bucket(anchors), ["room_id", "time_t"], "left")
-    return out.where(F.col("sn_add") > 0).select(
-        *G, "time_t", "sn_add", "min_price", "max_online_viewers", "uv")
+    return bucketed_sales_from(listing_buckets(goods), audience_per_bucket(anchors))
 
 
 def bucketed_platform_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -137,27 +185,7 @@ def bucketed_platform_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     prefers the flash-sale price, then the platform price, then the lowest
     price. ``max_sales`` is the promotion's overall counter range.
     """
-    counted = goods.where(F.col("platform_sales_number") > 0)
-    placeholder = F.floor(F.col("min_price") / 100).isin(PLACEHOLDER_PRICES)
-    rows = counted.select(*G, "ts", "platform_sales_number", "sales_number", "seckill_min_price", "min_price",
-                          "promote_remark", "coupon", "platform_price", (~placeholder).alias("_ok"),
-                          bucket_start(F.col("ts"), BUCKET_S).alias("time_t"))
-    buckets = rows.groupBy(*G, "time_t").agg(
-        *_first_last("platform_sales_number", F.col("_ok")), *_price_parts("p_"),
-        F.min("platform_price").alias("p_plat"), F.max("sales_number").alias("p_smax"),
-        F.min("sales_number").alias("p_smin"))
-    per_promo = buckets.groupBy("promotion_id").agg(
-        *_merge_price_parts("p_"), F.min("p_plat").alias("plat"),
-        (F.max("p_smax") - F.min("p_smin")).alias("max_sales"))
-    base = (F.when(F.col("seckill") > 0, F.col("seckill"))
-            .when(F.col("plat") > 0, F.col("plat").cast("double")).otherwise(F.col("low")))
-    price = _priced(per_promo, base).where(F.col("effective_price") > 0) \
-        .select("promotion_id", F.col("effective_price").alias("min_price"), "max_sales")
-    sales = _bucket_sales(buckets.where(F.col("first_sn").isNotNull()).select(*G, "time_t", "first_sn", "last_sn"))
-    sales = sales.where(F.col("sn_add") != 0).join(price, "promotion_id")
-    out = sales.join(audience_per_bucket(anchors), ["room_id", "time_t"], "left")
-    return out.where(F.col("sn_add") > 0).select(
-        *G, "time_t", "sn_add", "min_price", "max_online_viewers", "uv", "max_sales")
+    return bucketed_platform_sales_from(listing_buckets(goods), audience_per_bucket(anchors))
 
 
 def latest_price_fixes(price_fixes: DataFrame) -> DataFrame:

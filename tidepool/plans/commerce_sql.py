@@ -188,12 +188,17 @@ SELECT l.platform_id, l.promotion_id, l.room_id, l.live_id, make_timestamp(l.ws
 FROM lw l JOIN wp p ON l.platform_id = p.platform_id AND l.promotion_id IS NOT DISTINCT FROM p.promotion_id
  AND l.ws = p.ws"""
 
-SALES_MOVERS_SQL = FEED_CTES + f"""
-SELECT promotion_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 172800) * 1000000) AS window_end,
+def _movers_sql(size_s: int) -> str:
+    return FEED_CTES + f"""
+SELECT promotion_id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + {size_s}) * 1000000) AS window_end,
        min(sales_number) AS low_sales, max(sales_number) AS high_sales, min(ts) AS first_ts
-FROM {_sliding('goods', 172800, 60)} GROUP BY promotion_id, ws
+FROM {_sliding('goods', size_s, 60)} GROUP BY promotion_id, ws
 HAVING min(sales_number) <> max(sales_number)"""
 
+
+SALES_MOVERS_SQL = _movers_sql(172800)
+SALES_MOVERS_24H_SQL = _movers_sql(86400)
+
 SALES_TREND_SQL = SALES_INCREMENT_CTES + """
 SELECT platform_id, promotion_id, room_id, live_id, window_start, window_end, sales_number, sales_inc, min_price,
        start_time, minute_key,
@@ -203,3 +208,44 @@ SELECT platform_id, promotion_id, room_id, live_id, window_start, window_end, sa
 FROM inc
 WINDOW w AS (PARTITION BY platform_id, promotion_id, room_id, live_id ORDER BY window_end
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ATTRIBUTE_SALES_SQL = f"""
+WITH b AS ({BUCKETED_SALES_SQL}),
+pl AS ({BUCKETED_PLATFORM_SALES_SQL}),
+src AS (
+  SELECT promotion_id, room_id, live_id, time_t, sn_add, min_price, max_online_viewers FROM b
+  WHERE NOT EXISTS (SELECT 1 FROM pl WHERE pl.promotion_id = b.promotion_id AND pl.room_id = b.room_id
+                    AND pl.live_id = b.live_id)
+  UNION ALL
+  SELECT promotion_id, room_id, live_id, time_t, sn_add, min_price, max_online_viewers FROM pl
+  UNION ALL
+  SELECT promotion_id, room_id, live_id, time_t, CAST(sn_add AS BIGINT), min_price, max_online_viewers
+  FROM sales_fixes),
+grp AS (
+  SELECT *, min(sn_add) OVER (PARTITION BY promotion_id, time_t) AS m,
+         1.38 * COALESCE(sum(max_online_viewers) OVER (PARTITION BY promotion_id, time_t), 0) AS s
+  FROM src),
+keys AS (
+  SELECT room_id, time_t, live_id, promotion_id,
+         last_value(nz IGNORE NULLS) OVER (PARTITION BY room_id ORDER BY time_t, live_id, promotion_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS fill
+  FROM (SELECT room_id, time_t, live_id, promotion_id, max(NULLIF(max_online_viewers, 0)) AS nz
+        FROM src GROUP BY ALL)),
+fixes AS (
+  SELECT promotion_id, min_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY promotion_id ORDER BY updated_at DESC, min_price) AS rn
+    FROM price_fixes) WHERE rn = 1),
+filled AS (
+  SELECT g.*, CAST(COALESCE(NULLIF(g.max_online_viewers, 0), k.fill, 0) AS DOUBLE) AS v,
+         COALESCE(f.min_price, g.min_price) AS price
+  FROM grp g
+  JOIN keys k ON k.room_id IS NOT DISTINCT FROM g.room_id AND k.time_t = g.time_t
+   AND k.live_id IS NOT DISTINCT FROM g.live_id AND k.promotion_id IS NOT DISTINCT FROM g.promotion_id
+  LEFT JOIN fixes f ON f.promotion_id = g.promotion_id)
+SELECT promotion_id, room_id, live_id, time_t,
+       least(CASE WHEN v * (1.38 + 0.2) < s THEN CAST(trunc(m * v / s) AS BIGINT) ELSE sn_add END,
+             CAST(trunc(CASE WHEN price > 100 THEN (CASE WHEN v >= 100000 THEN v / 4 WHEN v >= 10000 THEN v / 6
+                                                        WHEN v >= 5000 THEN v / 12 ELSE v / 60 END)
+                             ELSE v END) AS BIGINT)) AS sn_add,
+       price AS min_price, CAST(v AS INTEGER) AS max_online_viewers, sn_add AS sn_add_origin
+FROM filled"""
