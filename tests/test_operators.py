@@ -103,7 +103,7 @@ def test_long_sliding_windows_match_short_definition(spark):
     rows = [("p", t, v) for t, v in [(0, 3), (61, 5), (130, 5), (700, 1), (705, 9), (1500, 2)]]
     df = spark.createDataFrame(rows, "k string, ts long, v long")
     a = pane_slide(df, ["k"], "ts", 300, 60, {"lo": F.min("v"), "hi": F.max("v")}, {"lo": F.min, "hi": F.max})
-    b = pane_slide_long(df, ["k"], "ts", 300, 60, {"lo": F.min("v"), "hi": F.max("v")}, {"lo": F.min, "hi": F.max})
+    b = pane_slide_long(df, ["k"], "ts", 300, 60, {"lo": F.min("v"), "hi": F.max("v")}, {"lo": "min", "hi": "max"})
     ra = sorted(tuple(r) for r in a.collect())
     assert ra == sorted(tuple(r) for r in b.select(*a.columns).collect())
     brute = []
@@ -112,4 +112,10 @@ def test_long_sliding_windows_match_short_definition(spark):
         if vals:
             brute.append(("p", dt.datetime.fromtimestamp(ws, dt.timezone.utc).replace(tzinfo=None), min(vals), max(vals)))
     got = sorted((r.k, r.window_start.replace(tzinfo=None), r.lo, r.hi) for r in a.collect())
-    assert len(got) == len(brute)
+    assert got == sorted(brute)
+    s = pane_slide_long(df, ["k"], "ts", 300, 60, {"tot": F.sum("v"), "n": F.count("*")}, {"tot": "sum", "n": "count"})
+    sums = sorted((r.window_start.replace(tzinfo=None), r.tot, r.n) for r in s.collect())
+    want = sorted((w, sum(v for _, t, v in rows if 0 <= t - w.replace(tzinfo=dt.timezone.utc).timestamp() < 300),
+                   sum(1 for _, t, v in rows if 0 <= t - w.replace(tzinfo=dt.timezone.utc).timestamp() < 300))
+                  for _, w, _, _ in brute)
+    assert sums == want

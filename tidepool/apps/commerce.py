@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.apps.feeds import anchors, goods
 from tidepool.plans import commerce
+from tidepool.session import checkpoint_root
 from tidepool.sources.tables import read_table
 
 
@@ -21,8 +22,10 @@ def bucketed_platform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged, audience-shared and capped sales with manual fixes applied."""
-    buckets = commerce.listing_buckets(goods(spark, data_dir))
-    audience = commerce.audience_per_bucket(anchors(spark, data_dir))
+    # Both bucketed variants read these aggregates several times: materialize them once.
+    checkpoint_root(spark)
+    buckets = commerce.listing_buckets(goods(spark, data_dir)).checkpoint()
+    audience = commerce.audience_per_bucket(anchors(spark, data_dir)).checkpoint()
     return commerce.attribute_sales(commerce.bucketed_sales_from(buckets, audience),
                                     commerce.bucketed_platform_sales_from(buckets, audience),
                                     read_table(spark, data_dir, "sales_fixes"),

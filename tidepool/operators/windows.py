@@ -12,6 +12,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import checkpoint_root
+
 
 def with_event_time(df: DataFrame, ts_col: str, delay: str) -> DataFrame:
     """Declare event time with a bounded-disorder watermark (largest time seen minus ``delay``)."""
@@ -91,43 +93,72 @@ def pane_slide(df: DataFrame, keys: list[str], ts_s_col: str, size_s: int, step_
     return out
 
 
+_MERGE = {"min": F.least, "max": F.greatest,
+          "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+          "count": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))}
+_RUN = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.sum}
+
+
 def pane_slide_long(df: DataFrame, keys: list[str], ts_s_col: str, size_s: int, step_s: int,
-                    pane_aggs: dict[str, Column], frame_aggs: dict[str, Callable[[Column], Column]]) -> DataFrame:
+                    pane_aggs: dict[str, Column], frame_aggs: dict[str, str]) -> DataFrame:
     """Long sliding windows (e.g. 48 h every minute) without copying rows per window.
 
-    1. Aggregate rows into one-step panes per key (partial aggregation, skew-safe).
+    1. Rows are aggregated into one-step panes per key (partial aggregation,
+       skew-safe) and the panes are materialized once.
     2. A pane ``p`` lies in the windows starting in ``[p - size + step, p]``; the
-       set of panes in a window only changes at the points ``p - size + step``
-       (enters) and ``p + step`` (leaves). Between two change points every
-       window has the same panes, hence the same aggregate.
-    3. At each change point a range frame over the key's panes computes the
-       aggregate once; the segment is then expanded to its window starts,
-       which are the output rows.
-
-    Each key's panes are bounded by its time span, not by its row count, so a
-    key with a third of all rows costs no more here than any long-lived key.
-    ``frame_aggs`` must be functions valid over a window frame (min, max, sum, count).
+       set of panes in a window only changes at ``p - size + step`` (enters)
+       and ``p + step`` (leaves). Between two such change points every window
+       has the same panes, hence the same aggregate.
+    3. The aggregate at a change point ``e`` covers panes in
+       ``[e, e + size - step]``. Time is cut into aligned blocks of ``size``, so
+       that range spans at most two blocks: it is the merge of a suffix
+       aggregate (from ``e`` to its block's end) and a prefix aggregate (from
+       the next block's start to the range end). Both are running aggregates
+       within a block, computed in one ordered pass each (van Herk / Gil-Werman).
+    4. Each segment is expanded to its window starts, which are the output rows.
+
+    ``frame_aggs`` maps each pane column to how panes merge: min, max, sum or
+    count (for count, the pane column holds per-pane counts).
     """
     if size_s % step_s:
         raise ValueError("window size must be a multiple of the step")
     pane = (F.floor(F.col(ts_s_col) / step_s) * step_s).cast("bigint")
-    panes = df.groupBy(*keys, pane.alias("_t")).agg(*[c.alias(n) for n, c in pane_aggs.items()])
-    enters = panes.select(*keys, (F.col("_t") - (size_s - step_s)).alias("_t"))
-    leaves = panes.select(*keys, (F.col("_t") + step_s).alias("_t"))
+    panes = df.groupBy(*keys, pane.alias("_t")).agg(*[c.alias(n) for n, c in pane_aggs.items()],
+                                                    F.count("*").alias("_rows"))
+    # The panes feed several branches below; materialize them once (a reliable
+    # checkpoint in the shared checkpoint folder) instead of recomputing the input.
+    checkpoint_root(df.sparkSession)
+    panes = panes.checkpoint()
+    names = [*frame_aggs, "_rows"]
+    how = {**frame_aggs, "_rows": "sum"}
+    enters = panes.select(*keys, (F.col("_t") - (size_s - step_s)).alias("_e"))
+    leaves = panes.select(*keys, (F.col("_t") + step_s).alias("_e"))
     points = enters.unionByName(leaves).distinct()
-    nulls = [F.lit(None).cast(panes.schema[n].dataType).alias(n) for n in pane_aggs]
-    marks = points.select(*keys, "_t", F.lit(True).alias("_mark"), *nulls)
-    rows = panes.select(*keys, "_t", F.lit(False).alias("_mark"), *pane_aggs.keys())
-    both = marks.unionByName(rows)
-    frame = Window.partitionBy(*keys).orderBy("_t").rangeBetween(0, size_s - step_s)
-    nxt = Window.partitionBy(*keys).orderBy("_t")
-    agg_cols = [fn(F.col(n)).over(frame).alias(n) for n, fn in frame_aggs.items()]
-    counted = both.select(*keys, "_t", "_mark", F.count(F.when(~F.col("_mark"), 1)).over(frame).alias("_n"),
-                          *agg_cols)
-    segs = counted.where("_mark").select(*keys, "_t", "_n", *frame_aggs.keys(),
-                                         F.lead("_t").over(nxt).alias("_next"))
-    segs = segs.where((F.col("_n") > 0) & F.col("_next").isNotNull())
-    starts = F.sequence(F.col("_t"), F.col("_next") - step_s, F.lit(step_s).cast("bigint"))
+    typed = {n: panes.schema[n].dataType for n in names}
+
+    def running_part(mark_time: Column, descending: bool) -> DataFrame:
+        marks = points.select(*keys, "_e", mark_time.alias("_t"), F.lit(1).alias("_kind"),
+                              *[F.lit(None).cast(typed[n]).alias(n) for n in names])
+        rows = panes.select(*keys, F.lit(None).cast("bigint").alias("_e"), "_t", F.lit(0).alias("_kind"), *names)
+        both = marks.unionByName(rows).withColumn("_blk", F.floor(F.col("_t") / size_s))
+        order = [F.col("_t").desc() if descending else F.col("_t").asc(), F.col("_kind").asc()]
+        run = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        out = both.select(*keys, "_e", "_kind", "_blk", *[_RUN[how[n]](n).over(run).alias(n) for n in names])
+        return out.where(F.col("_kind") == 1).drop("_kind")
+
+    suffix = running_part(F.col("_e"), descending=True)
+    prefix = running_part(F.col("_e") + (size_s - step_s), descending=False)
+    s_cols = [F.col(n).alias("_s_" + n) for n in names]
+    p_cols = [F.col(n).alias("_p_" + n) for n in names]
+    joined = suffix.select(*keys, "_e", F.col("_blk").alias("_sb"), *s_cols).join(
+        prefix.select(*keys, "_e", F.col("_blk").alias("_pb"), *p_cols), [*keys, "_e"])
+    same = F.col("_sb") == F.col("_pb")
+    merged = joined.select(*keys, "_e", *[F.when(same, F.col("_s_" + n)).otherwise(
+        _MERGE[how[n]](F.col("_s_" + n), F.col("_p_" + n))).alias(n) for n in names])
+    nxt = Window.partitionBy(*keys).orderBy("_e")
+    segs = merged.select(*keys, "_e", *names, F.lead("_e").over(nxt).alias("_next"))
+    segs = segs.where((F.coalesce(F.col("_rows"), F.lit(0)) > 0) & F.col("_next").isNotNull())
+    starts = F.sequence(F.col("_e"), F.col("_next") - step_s, F.lit(step_s).cast("bigint"))
     out = segs.select(*keys, F.explode(starts).alias("_ws"), *frame_aggs.keys())
     return out.select(*keys, F.timestamp_seconds("_ws").alias("window_start"),
                       F.timestamp_seconds(F.col("_ws") + size_s).alias("window_end"), *frame_aggs.keys())

@@ -15,6 +15,7 @@ from tidepool.functions.text import is_spend_save, promo_terms, term_cents
 from tidepool.operators.keys import join_null_safe
 from tidepool.operators.analytic import next_delta
 from tidepool.operators.windows import pane_slide, pane_slide_long
+from tidepool.session import checkpoint_root
 
 G = ["promotion_id", "room_id", "live_id"]
 SEQ = ["record_id", "env_pos", "item_pos", "goods_pos"]
@@ -218,6 +219,9 @@ def attribute_sales(bucketed: DataFrame, platform: DataFrame, fixes: DataFrame,
             .unionByName(fixes.select(*G, F.col("time_t").cast("bigint"), F.col("sn_add").cast("bigint"),
                                       F.col("min_price").cast("double"),
                                       F.col("max_online_viewers").cast("int"))))
+    # The merged rows feed a window, a per-key table and a join; materialize them once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     grp = Window.partitionBy("promotion_id", "time_t")
     rows = rows.select("*", F.min("sn_add").over(grp).alias("_m"),
                        (F.lit(factor) * F.coalesce(F.sum("max_online_viewers").over(grp), F.lit(0))).alias("_S"))
@@ -337,13 +341,14 @@ def sales_with_audience(goods: DataFrame, anchors: DataFrame, size_s: int = WIND
 def sales_movers(goods: DataFrame, size_s: int = 48 * 3600, step_s: int = STEP_S) -> DataFrame:
     """Promotions whose counter moved within a long sliding window: low, high and first time.
 
-    Uses change-point segments over one-minute panes (see ``pane_slide_long``)
-    instead of copying each row into 2,880 windows.
+    Uses change-point segments over one-minute panes with block prefix/suffix
+    aggregates (see ``pane_slide_long``) instead of copying each row into
+    2,880 windows.
     """
     out = pane_slide_long(goods, ["promotion_id"], "ts", size_s, step_s,
                           {"low_sales": F.min("sales_number"), "high_sales": F.max("sales_number"),
                            "first_ts": F.min("ts")},
-                          {"low_sales": F.min, "high_sales": F.max, "first_ts": F.min})
+                          {"low_sales": "min", "high_sales": "max", "first_ts": "min"})
     return out.where(F.col("low_sales") != F.col("high_sales")).select(
         "promotion_id", "window_start", "window_end", "low_sales", "high_sales", "first_ts")
 
