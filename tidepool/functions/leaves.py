@@ -94,3 +94,22 @@ def digit_seconds(v: Column, path: str) -> Column:
     """Whole epoch seconds from a number or from digit text (white space trimmed)."""
     t = F.trim(text(v, path))
     return F.when(t.rlike(r"^[0-9]{1,18}$"), t.cast("bigint"))
+
+
+def text_struct(v: Column, fields: list[str]) -> Column:
+    """Read several top-level fields of an object at once, each as text (one cast per value).
+
+    Numbers and booleans are rendered, nested values become JSON text, absent
+    fields and JSON null are null. Use :func:`long_text` and friends to type them.
+    """
+    return F.try_variant_get(v, "$", "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">")
+
+
+def long_text(t: Column) -> Column:
+    """A whole number from numeric text; null when not numeric or not whole."""
+    d = t.try_cast("double")
+    return F.coalesce(t.try_cast("bigint"), _whole(d))
+
+
+def double_text(t: Column) -> Column:
+    return t.try_cast("double")

@@ -117,6 +117,7 @@ def anchor_snapshots(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+GOODS_TEXT = ["promotion_id", "product_id", "title"]
 GOODS_LONGS = ["sales_number", "platform_sales_number", "coupon", "platform_price"]
 GOODS_DOUBLES = ["price", "min_price", "seckill_min_price"]
 
@@ -144,16 +145,19 @@ def goods_snapshots(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = {"room_id": J.text(it, "$.uid"), "live_id": J.text(it, "$.liveId"),
               "_it_time": J.digit_seconds(it, "$.time")}
     entries = _timed(_goods_entries(envelopes, MAIN_PLATFORM, fields), F.col("_it_time"))
-    g = F.col("g")
-    rows = entries.where(F.col("ts").isNotNull()).select(
+    gf = J.text_struct(F.col("g"), GOODS_TEXT + GOODS_LONGS + GOODS_DOUBLES + ["promote_remark", "images"])
+    typed = entries.where(F.col("ts").isNotNull()).select("*", gf.alias("t"))
+
+    def t(c: str) -> Column:
+        return F.col("t." + c)
+
+    rows = typed.select(
         "record_id", "env_pos", "item_pos", "goods_pos", F.col("sid").alias("platform_id"), "room_id", "live_id",
         "ts", F.timestamp_seconds("ts").alias("ts_at"), day_key(F.col("ts")).alias("date"),
-        J.text(g, "$.promotion_id").alias("promotion_id"), J.text(g, "$.product_id").alias("product_id"),
-        J.text(g, "$.title").alias("title"),
-        *[F.coalesce(J.long_value(g, f"$.{c}"), F.lit(0).cast("bigint")).alias(c) for c in GOODS_LONGS],
-        *[F.coalesce(J.double_value(g, f"$.{c}"), F.lit(0.0)).alias(c) for c in GOODS_DOUBLES],
-        J.text(g, "$.promote_remark").alias("promote_remark"),
-        F.coalesce(J.json_text(g, "$.images"), F.lit("[]")).alias("images"))
+        *[t(c).alias(c) for c in GOODS_TEXT],
+        *[F.coalesce(J.long_text(t(c)), F.lit(0).cast("bigint")).alias(c) for c in GOODS_LONGS],
+        *[F.coalesce(J.double_text(t(c)), F.lit(0.0)).alias(c) for c in GOODS_DOUBLES],
+        t("promote_remark").alias("promote_remark"), F.coalesce(t("images"), F.lit("[]")).alias("images"))
     rejects = _reject_frame(entries.where(F.col("ts").isNull()), F.lit("no usable time"))
     return rows, rejects
 
