@@ -119,3 +119,26 @@ def test_long_sliding_windows_match_short_definition(spark):
                    sum(1 for _, t, v in rows if 0 <= t - w.replace(tzinfo=dt.timezone.utc).timestamp() < 300))
                   for _, w, _, _ in brute)
     assert sums == want
+
+
+def test_interval_join_and_cogroup(spark):
+    a = spark.createDataFrame([(1, "u", 10.0), (2, "u", 20.0), (3, "v", 10.0)], "ida long, k string, ta double")
+    b = spark.createDataFrame([(1, "u", 10.5), (2, "u", 11.0), (3, "u", 19.2), (4, "v", 9.9)],
+                              "idb long, k string, tb double")
+    got = sorted((r.ida, r.idb) for r in J.interval_join(a, b, ["k"], "ta", "tb", -1.0, 1.0).collect())
+    assert got == [(1, 1), (2, 3), (3, 4)]
+    closed = sorted((r.ida, r.idb) for r in J.interval_join(a, b, ["k"], "ta", "tb", -1.0, 1.0, "both").collect())
+    assert closed == [(1, 1), (1, 2), (2, 3), (3, 4)]
+    ca = spark.createDataFrame([("r", "2026-03-02 00:00:01", "x", 1), ("r", "2026-03-02 00:00:01", "y", 2)],
+                               "k string, t string, c string, s long").selectExpr("k", "CAST(t AS TIMESTAMP) AS t", "c", "s")
+    cb = spark.createDataFrame([("r", "2026-03-02 00:00:01", "g", 1), ("q", "2026-03-02 00:00:05", "h", 1)],
+                               "k string, t string, c string, s long").selectExpr("k", "CAST(t AS TIMESTAMP) AS t", "c", "s")
+    out = {r.k: r.text for r in J.window_cogroup(ca, cb, ["k"], "t", "t", "2 seconds", "c", "c", ["s"], ["s"]).collect()}
+    assert out == {"r": "x,y,g", "q": "h"}
+
+
+def test_parse_delimited_events(spark):
+    from tidepool.functions.dates import parse_delimited_events
+    df = spark.createDataFrame([("a,1553503211000",), ("bad",)], "line string")
+    got = [tuple(r.e) if r.e else None for r in df.select(parse_delimited_events(F.col("line")).alias("e")).collect()]
+    assert got[0] == ("a", 1553503211000) and got[1][1] is None

@@ -83,3 +83,14 @@ def parse_time_text(text_col: Column, fmt: str) -> Column:
 def reformat_day(text_col: Column, from_fmt: str = "yyyyMMdd", to_fmt: str = "yyyy-MM-dd") -> Column:
     """Re-render day text, e.g. ``20260302`` to ``2026-03-02``."""
     return F.date_format(F.try_to_timestamp(text_col, F.lit(from_fmt)), to_fmt)
+
+
+def parse_delimited_events(lines: Column, schema: str = "key STRING, ts_ms BIGINT", sep: str = ",") -> Column:
+    """``key,epoch_ms`` text lines to a typed struct; malformed lines give null fields."""
+    return F.from_csv(lines, schema, {"sep": sep, "mode": "PERMISSIVE"})
+
+
+def seconds_into_current_minute(seconds: Column, now: Column | None = None) -> Column:
+    """A timestamp at the given second of the current (or given) minute."""
+    base = F.date_trunc("minute", now if now is not None else F.current_timestamp())
+    return base + F.make_interval(secs=seconds)

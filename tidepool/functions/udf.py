@@ -37,3 +37,18 @@ def cogroup_apply(a: DataFrame, b: DataFrame, keys: list, fn: Callable[[pd.DataF
                   schema: str) -> DataFrame:
     """Run ``fn`` on the matching groups of two inputs together."""
     return a.groupBy(*keys).cogroup(b.groupBy(*keys)).applyInPandas(fn, schema)
+
+
+def grouped_aggregate(fn: Callable[[pd.Series], object], returns: str):
+    """A user aggregate over a whole group's values as a pandas Series (``groupBy().agg(udf(col))``).
+
+    It has no partial step: each group's values meet in one task, so use it on
+    bounded groups (windows) and prefer built-in aggregates otherwise.
+    """
+    return F.pandas_udf(fn, returns)
+
+
+def register_table_function(spark: SparkSession, name: str, cls) -> None:
+    """Register a Python table function (rows in, zero or more rows out) for ``LATERAL`` use in SQL."""
+    from pyspark.sql.functions import udtf
+    spark.udtf.register(name, udtf(cls) if not hasattr(cls, "func") else cls)
