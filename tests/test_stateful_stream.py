@@ -16,3 +16,20 @@ def test_stream_jump_alerts_equal_batch(spark, sf001):
     want = sorted((r.reading_id, round(r.diff, 9))
                   for r in sensors.jump_alerts(read_table(spark, sf001, "sensor_readings")).collect())
     assert got == want
+
+
+def test_stream_rising_alerts_equal_batch_up_to_watermark(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidepool.streaming.stateful import rising_alerts_stream
+    out, ckpt = tempfile.mkdtemp(prefix="rising-"), tempfile.mkdtemp(prefix="rising-ck-")
+    q = (rising_alerts_stream(stream_table(spark, sf001, "sensor_readings")).writeStream.format("parquet")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
+    q.awaitTermination(300)
+    readings = read_table(spark, sf001, "sensor_readings")
+    final_wm = readings.agg(F.max("reading_ms")).first()[0] - 60_000
+    got = sorted((r.sensor_id, r.armed_ms, r.fire_ms) for r in spark.read.parquet(out).collect())
+    batch = sorted((r.sensor_id, r.armed_ms, r.fire_ms) for r in sensors.rising_alerts(readings).collect())
+    fired_late = [g for g in got if g[2] > final_wm]
+    assert [g for g in got if g[2] <= final_wm] == [b for b in batch if b[2] <= final_wm]
+    assert set(fired_late) <= set(batch), fired_late[:3]
+    assert got

@@ -61,3 +61,71 @@ def jump_alerts_stream(readings: DataFrame, threshold: float = 1.7, initial: flo
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(threshold, initial, idle_ms), outputStructType=ALERT_SCHEMA,
         outputMode="Append", timeMode="None")
+
+
+RISING_SCHEMA = "sensor_id string, armed_ms long, fire_ms long, message string"
+
+
+class RisingTimerProcessor(StatefulProcessor):
+    """Event-time timers: a rise arms a timer ``duration_ms`` ahead, a fall cancels it.
+
+    State per sensor: the previous temperature and the arming time of the
+    pending timer. A timer fires when the watermark passes it, or earlier in
+    a batch when a later reading of the same sensor reaches its time.
+    """
+
+    def __init__(self, duration_ms: int = 1000):
+        self.duration_ms = duration_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        schema = StructType([StructField("prev", DoubleType()), StructField("armed", LongType())])
+        self.state = handle.getValueState("rising", schema)
+
+    def _message(self, sensor: str) -> str:
+        return f"Temperature of sensor '{sensor}' monotonically increased for {self.duration_ms // 1000} second."
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values(["reading_ms", "reading_id"])
+        prev, armed = self.state.get() if self.state.exists() else (0.0, None)
+        out = []
+        for ms, t in zip(batch["reading_ms"], batch["temperature"]):
+            if pd.isna(t):
+                continue
+            ms, t = int(ms), float(t)
+            if armed is not None and ms >= armed + self.duration_ms:
+                out.append((key[0], armed, armed + self.duration_ms, self._message(key[0])))
+                self.handle.deleteTimer(armed + self.duration_ms)
+                armed = None
+            if prev != 0.0:
+                if t > prev and armed is None:
+                    armed = ms
+                    self.handle.registerTimer(armed + self.duration_ms)
+                elif t < prev and armed is not None:
+                    self.handle.deleteTimer(armed + self.duration_ms)
+                    armed = None
+            prev = t
+        self.state.update((prev, armed))
+        yield pd.DataFrame(out, columns=["sensor_id", "armed_ms", "fire_ms", "message"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fire = expiredTimerInfo.getExpiryTimeInMs()
+        prev, armed = self.state.get() if self.state.exists() else (0.0, None)
+        out = []
+        if armed is not None and armed + self.duration_ms == fire:
+            out.append((key[0], armed, fire, self._message(key[0])))
+            self.state.update((prev, None))
+        yield pd.DataFrame(out, columns=["sensor_id", "armed_ms", "fire_ms", "message"])
+
+    def close(self) -> None:
+        pass
+
+
+def rising_alerts_stream(readings: DataFrame, duration_ms: int = 1000, delay: str = "1 minute") -> DataFrame:
+    """Streaming rising-temperature alerts with event-time timers (rows behind the watermark are dropped)."""
+    from pyspark.sql import functions as F
+    timed = readings.select("reading_id", "sensor_id", "reading_ms", "temperature",
+                            F.timestamp_millis("reading_ms").alias("event_time")).withWatermark("event_time", delay)
+    return timed.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=RisingTimerProcessor(duration_ms), outputStructType=RISING_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
