@@ -40,7 +40,7 @@ def chat_gift_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chats, gifts and commerce interactions in one schema."""
-    inter = ingest.interaction_events(feed_envelopes(spark, data_dir))[0]
+    inter = ingest.interaction_events(feed_envelopes(spark, data_dir, [ingest.INTERACTION_TYPE]))[0]
     return chat.unified_interactions(chat_messages_rows(spark, data_dir), gift_rows(spark, data_dir), inter)
 
 

@@ -8,16 +8,17 @@ from tidepool.plans import ingest
 from tidepool.sources.tables import read_table
 
 
-def feed_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.decode_envelopes(read_table(spark, data_dir, "feed_messages", ["record_id", "payload"]))[0]
+def feed_envelopes(spark: SparkSession, data_dir: str, item_types: list[str] | None = None) -> DataFrame:
+    feed = read_table(spark, data_dir, "feed_messages", ["record_id", "payload"])
+    return ingest.decode_envelopes(feed, item_types)[0]
 
 
 def goods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.goods_snapshots(feed_envelopes(spark, data_dir))[0]
+    return ingest.goods_snapshots(feed_envelopes(spark, data_dir, [ingest.GOODS_TYPE]))[0]
 
 
 def anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.anchor_snapshots(feed_envelopes(spark, data_dir))[0]
+    return ingest.anchor_snapshots(feed_envelopes(spark, data_dir, [ingest.ANCHOR_TYPE]))[0]
 
 
 def chat_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +59,22 @@ def goods_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_platform_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary-platform goods in the main layout."""
-    return ingest.conform_platform_goods(feed_envelopes(spark, data_dir))[0]
+    return ingest.conform_platform_goods(feed_envelopes(spark, data_dir, [ingest.GOODS_TYPE]))[0]
 
 
 def conform_platform_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secondary-platform anchor snapshots in the main layout."""
-    return ingest.conform_platform_anchors(feed_envelopes(spark, data_dir))[0]
+    return ingest.conform_platform_anchors(feed_envelopes(spark, data_dir, [ingest.ANCHOR_TYPE]))[0]
 
 
 def fan_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked fans of each broadcast's newest fan snapshot."""
-    return ingest.fan_rankings(feed_envelopes(spark, data_dir))
+    return ingest.fan_rankings(feed_envelopes(spark, data_dir, [ingest.FANS_TYPE]))
 
 
 def interaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase-intent, chat and gift events from the commerce feed."""
-    return ingest.interaction_events(feed_envelopes(spark, data_dir))[0]
+    return ingest.interaction_events(feed_envelopes(spark, data_dir, [ingest.INTERACTION_TYPE]))[0]
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:

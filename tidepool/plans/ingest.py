@@ -62,9 +62,29 @@ def decode_payloads(raw: DataFrame, payload_col: str = "payload") -> tuple[DataF
     return envelopes, rejects
 
 
-def decode_envelopes(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Commerce feed records to envelope rows with platform, room, time and item count."""
-    envelopes, rejects = decode_payloads(feed.select("record_id", "payload"))
+def mentions_any(payload: Column, words: list[str]) -> Column:
+    """A cheap text test that a payload may contain one of ``words`` as a JSON string.
+
+    Payloads with JSON escapes (``\\u``) always pass, since an escaped word
+    would not be found literally; no payload that can hold the words is dropped.
+    """
+    cond = payload.contains("\\u")
+    for w in words:
+        cond = cond | payload.contains(w)
+    return cond
+
+
+def decode_envelopes(feed: DataFrame, item_types: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Commerce feed records to envelope rows with platform, room, time and item count.
+
+    With ``item_types`` only payloads that can hold such items are parsed (a
+    substring test runs before the JSON parse); use it when only those items
+    are needed, since the envelopes and rejects then cover those payloads only.
+    """
+    raw = feed.select("record_id", "payload")
+    if item_types:
+        raw = raw.where(mentions_any(F.col("payload"), item_types))
+    envelopes, rejects = decode_payloads(raw)
     items = J.array_of(F.col("env"), "$.item")
     out = envelopes.select(
         "record_id", F.col("env_pos").cast("int").alias("env_pos"),
