@@ -33,3 +33,16 @@ def test_stream_rising_alerts_equal_batch_up_to_watermark(spark, sf001):
     assert [g for g in got if g[2] <= final_wm] == [b for b in batch if b[2] <= final_wm]
     assert set(fired_late) <= set(batch), fired_late[:3]
     assert got
+
+
+def test_stream_rule_alerts_equal_batch(spark, sf001):
+    from tidepool.streaming.stateful import rule_alerts_stream
+    out, ckpt = tempfile.mkdtemp(prefix="rules-"), tempfile.mkdtemp(prefix="rules-ck-")
+    stream = rule_alerts_stream(stream_table(spark, sf001, "sensor_readings"),
+                                stream_table(spark, sf001, "threshold_rules"))
+    q = stream.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(out)
+    q.awaitTermination(300)
+    got = sorted((r.reading_id, round(r.diff, 9), r.threshold) for r in spark.read.parquet(out).collect())
+    want = sorted((r.reading_id, round(r.diff, 9), r.threshold) for r in sensors.rule_alerts(
+        read_table(spark, sf001, "sensor_readings"), read_table(spark, sf001, "threshold_rules")).collect())
+    assert got == want and got

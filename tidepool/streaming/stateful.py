@@ -129,3 +129,58 @@ def rising_alerts_stream(readings: DataFrame, duration_ms: int = 1000, delay: st
     return timed.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=RisingTimerProcessor(duration_ms), outputStructType=RISING_SCHEMA,
         outputMode="Append", timeMode="EventTime")
+
+
+RULE_ALERT_SCHEMA = "reading_id long, sensor_id string, temperature double, diff double, threshold double"
+
+
+class RuleAlertProcessor(StatefulProcessor):
+    """Jump alerts whose threshold comes from a per-sensor rule log in the same stream.
+
+    Rows are a tagged union of readings (``kind`` 1) and rules (``kind`` 0),
+    applied per sensor in ``(time, kind, id)`` order, so a rule set at a
+    reading's own millisecond applies to it. A 0 threshold removes the rule.
+    State: previous temperature and the rule in force (its order key and threshold).
+    """
+
+    def __init__(self, initial: float = 0.0):
+        self.initial = initial
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType([StructField("prev", DoubleType()), StructField("rule_t", LongType()),
+                             StructField("rule_id", LongType()), StructField("threshold", DoubleType())])
+        self.state = handle.getValueState("rules", schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows)).sort_values(["t", "kind", "id"])
+        prev, rule_t, rule_id, thr = self.state.get() if self.state.exists() else (self.initial, None, None, None)
+        out = []
+        for t, kind, rid, temp, threshold in zip(batch["t"], batch["kind"], batch["id"], batch["temperature"],
+                                                 batch["threshold"]):
+            if kind == 0:
+                if rule_t is None or (int(t), int(rid)) >= (rule_t, rule_id):
+                    rule_t, rule_id, thr = int(t), int(rid), float(threshold)
+                continue
+            if pd.isna(temp):
+                continue
+            diff = abs(float(temp) - prev)
+            if thr is not None and thr != 0 and diff > thr:
+                out.append((int(rid), key[0], float(temp), diff, thr))
+            prev = float(temp)
+        self.state.update((prev, rule_t, rule_id, thr))
+        yield pd.DataFrame(out, columns=["reading_id", "sensor_id", "temperature", "diff", "threshold"])
+
+    def close(self) -> None:
+        pass
+
+
+def rule_alerts_stream(readings: DataFrame, rules: DataFrame, initial: float = 0.0) -> DataFrame:
+    """Streaming rule-based jump alerts from a tagged union of readings and rules, keyed by sensor."""
+    from pyspark.sql import functions as F
+    r = readings.select("sensor_id", F.col("reading_ms").alias("t"), F.lit(1).alias("kind"),
+                        F.col("reading_id").alias("id"), "temperature", F.lit(None).cast("double").alias("threshold"))
+    u = rules.select("sensor_id", F.col("set_ms").alias("t"), F.lit(0).alias("kind"), F.col("rule_id").alias("id"),
+                     F.lit(None).cast("double").alias("temperature"), "threshold")
+    return r.unionByName(u).groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=RuleAlertProcessor(initial), outputStructType=RULE_ALERT_SCHEMA,
+        outputMode="Append", timeMode="None")
