@@ -142,3 +142,12 @@ def test_parse_delimited_events(spark):
     df = spark.createDataFrame([("a,1553503211000",), ("bad",)], "line string")
     got = [tuple(r.e) if r.e else None for r in df.select(parse_delimited_events(F.col("line")).alias("e")).collect()]
     assert got[0] == ("a", 1553503211000) and got[1][1] is None
+
+
+def test_chunked_sliding_sums_equal_whole(spark):
+    rows = [(i, "k" if i % 4 else "j", float((i * 13) % 7) + 0.25) for i in range(120)]
+    df = spark.createDataFrame(rows, "seq long, k string, v double")
+    whole = sorted(tuple(r) for r in A.sliding_count_window(df, ["k"], ["seq"], 5, 2, "v").collect())
+    chunked = sorted(tuple(r) for r in A.sliding_count_window(df, ["k"], ["seq"], 5, 2, "v",
+                                                               chunk=F.floor(F.col("seq") / 7)).collect())
+    assert whole == chunked

@@ -138,14 +138,31 @@ def count_window(df: DataFrame, keys: list[str], order: list[str | Column], n: i
 
 
 def sliding_count_window(df: DataFrame, keys: list[str], order: list[str | Column], n: int, slide: int,
-                         col: str) -> DataFrame:
-    """Every ``slide`` rows, the sum of the last (up to) ``n`` values; short leading windows are emitted."""
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
-    frame = w.rowsBetween(-(n - 1), 0)
-    out = df.select(*keys, F.row_number().over(w).alias("row_no"),
-                    F.count("*").over(frame).cast("int").alias("n_rows"),
-                    F.sum(col).over(frame).alias("sum_" + col))
-    return out.where(F.col("row_no") % slide == 0).withColumn("row_no", F.col("row_no").cast("bigint"))
+                         col: str, chunk: Column | None = None) -> DataFrame:
+    """Every ``slide`` rows, the sum of the last (up to) ``n`` values; short leading windows are emitted.
+
+    With ``chunk`` the key is not ordered in one task: row numbers and prefix
+    sums are chunked running aggregates, and the window sum is
+    ``prefix(k) - prefix(k - n)``, with ``prefix(k - n)`` found by an
+    equi-join on the unique ``(key, row number)``. Prefix sums are exact
+    decimals, so the difference equals the direct sum.
+    """
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*_order(order))
+        frame = w.rowsBetween(-(n - 1), 0)
+        out = df.select(*keys, F.row_number().over(w).alias("row_no"),
+                        F.count("*").over(frame).cast("int").alias("n_rows"),
+                        F.sum(col).over(frame).alias("sum_" + col))
+        return out.where(F.col("row_no") % slide == 0).withColumn("row_no", F.col("row_no").cast("bigint"))
+    exact = df.withColumn("_x", F.col(col).cast("decimal(38,10)")).withColumn("_one", F.lit(1))
+    run = running(exact, keys, order, {"row_no": ("count", "_one"), "_pre": ("sum", "_x")}, chunk)
+    ends = run.where(F.col("row_no") % slide == 0).select(*keys, "row_no", "_pre")
+    starts = run.select(*keys, (F.col("row_no") + n).alias("row_no"), F.col("_pre").alias("_before"))
+    joined = join_null_safe(ends, starts, [*keys, "row_no"], "left")
+    total = F.col("_pre") - F.coalesce(F.col("_before"), F.lit(0).cast("decimal(38,10)"))
+    return joined.select(*keys, F.col("row_no").cast("bigint").alias("row_no"),
+                         F.least(F.col("row_no"), F.lit(n)).cast("int").alias("n_rows"),
+                         total.cast("double").alias("sum_" + col))
 
 
 def count_window_fold(df: DataFrame, keys: list[str], order: list[str | Column], n: int, text_col: Column,

@@ -291,7 +291,7 @@ def average_every(readings: DataFrame, n: int = 3) -> DataFrame:
 
 def sliding_sums(readings: DataFrame, n: int = 5, slide: int = 2) -> DataFrame:
     rows = _valued(readings).select("sensor_id", "reading_ms", "reading_id", "temperature")
-    return A.sliding_count_window(rows, KEY, ORDER, n, slide, "temperature")
+    return A.sliding_count_window(rows, KEY, ORDER, n, slide, "temperature", chunk=_chunk())
 
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:
