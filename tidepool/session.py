@@ -52,8 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster's shared storage). When the
-    session names none, as in local tests, a fresh scratch folder is created
-    and registered so later calls agree.
+    session names none and runs in local mode, as in tests, a fresh scratch
+    folder is created and registered so later calls agree; on a cluster a
+    missing setting is an error, since a machine-local folder would not
+    survive the loss of an executor.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -61,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
     local = tempfile.mkdtemp(prefix="tidepool-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
