@@ -143,7 +143,11 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _signatures(percent: int, boundary: int):
-    """Prefix elements of large sets, pairs of prefix elements of small ones."""
+    """Prefix elements of large sets, pairs of prefix elements of small ones.
+
+    ``alone`` counts the elements that precede a signature in the common order. A
+    partner whose first common signature it is holds none of them.
+    """
     def run(batches):
         for batch in batches:
             rows = []
@@ -158,14 +162,13 @@ def _signatures(percent: int, boundary: int):
                     continue
                 found = []
                 if n <= boundary:
-                    chosen = hashes[:room + 2]
-                    found += [mix(chosen[i:i + 1] * np.uint64(3) + chosen[j:j + 1])[0]
-                              for i, j in combinations(range(len(chosen)), 2)]
+                    pairs = mix(hashes[:room + 2, None] * np.uint64(3) + hashes[:room + 2])
+                    found += [(pairs[i, j], alone + j - 1) for i, j in combinations(range(len(pairs)), 2)]
                 if n * 100 // percent > boundary:
-                    found += list(hashes[:room + 1])
-                rows.append((r["digest"], n, alone, np.array(found, np.uint64).view(np.int64)))
+                    found += [(h, alone + i) for i, h in enumerate(hashes[:room + 1])]
+                rows += [(r["digest"], n, before, int(h.astype(np.int64))) for h, before in found]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))], names=["digest", "n", "alone", "signatures"])
+                (pa.int64(),) * 4)], names=["digest", "n", "alone", "signature"])
     return run
 
 
@@ -190,7 +193,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int):
-    """Whether two sets can be similar, given their sizes and the shingles that only they hold."""
+    """Whether two sets can be similar if the elements before this signature are not in common."""
     most = F.least(F.col(f"{a}.n") - F.col(f"{a}.alone"), F.col(f"{b}.n") - F.col(f"{b}.alone"))
     return 100 * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
@@ -236,9 +239,9 @@ def _links(whole: DataFrame, percent: int) -> DataFrame:
     boundary = int(min(LARGEST_ENUMERATED, max(0, longest) * 100 / max(1, 100 - percent)))
     rows = parts.groupBy("digest").agg(F.collect_list(F.struct("hashes", "held")).alias("parts")).join(
         whole.select("digest", "n_shingles"), "digest")
-    signed = rows.select("digest", "n_shingles", "parts").mapInArrow(
-        _signatures(percent, boundary), "digest bigint, n bigint, alone bigint, signatures array<bigint>")
-    lists = stored(signed.select("digest", "n", "alone", F.explode("signatures").alias("signature")), "inverted-lists")
+    lists = rows.select("digest", "n_shingles", "parts").mapInArrow(
+        _signatures(percent, boundary), "digest bigint, n bigint, alone bigint, signature bigint")
+    lists = stored(lists, "inverted-lists")
     pivots = lists.groupBy("signature").agg(F.min(F.struct("alone", "digest", "n")).alias("p"), F.count("*").alias("members")).where(
         "members > 1").select("signature", "p.*")
     tests = lists.alias("l").join(pivots.alias("p"), "signature").where(

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontamination, jaccard
+from tidepool.llm import bpe, decontamination, jaccard, language, quality, token_files
+from tidepool.llm.compression import held_out
+from tidepool.session import scratch_path
 from tidepool.sources.tables import read_table
 
+GOOD_SCORE = 0.7
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that lie inside a ten-word run of a benchmark item."""
@@ -20,3 +31,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their five-word shingles."""
     return jaccard.similarity_groups(read_table(spark, data_dir, "documents"), percent=80, shingle_words=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = read_table(spark, data_dir, "documents")
+    fold = held_out("doc_id", 3, 1)
+    found = language.identify(docs, language.learn(docs.where(~fold)))
+    return found.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from three quarters of the labelled ones."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 4, 2))
+    docs = read_table(spark, data_dir, "documents")
+    found = quality.score(docs, quality.learn(docs, labels))
+    return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
+                        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files and return where each document lies in them."""
+    out = scratch_path(spark, "token-files")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), out, tokenizer_file("byte_bpe_50k.json"))
+    return token_files.token_offsets(spark, out)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's word-level ids and of the text decoded from them."""
+    return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
