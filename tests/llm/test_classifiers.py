@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from tidepool.llm import language, quality, queries
 
 
@@ -32,9 +30,9 @@ def test_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and not found[0].accepted
     labels = spark.createDataFrame([(3, 1), (5, 0), (5, None)], "doc_id bigint, quality int")
     assert quality.learn(docs, labels.where("quality = 1")) is None
-    assert quality.score(docs, None).where("score = 1").count() == 6
+    assert docs.where(quality.scorer(None)("text") == 1).count() == 6
     model = quality.QualityModel(b"the cat " * 9, b"le chat " * 9, [0.0, 1.0] + [0.0] * 7)
-    assert quality.score(docs, model).where("score between 0 and 1").count() == 6
+    assert docs.where(quality.scorer(model)("text").between(0, 1)).count() == 6
 
 
 def test_no_documents(spark):
@@ -44,4 +42,4 @@ def test_no_documents(spark):
     one = none.unionByName(spark.createDataFrame([(1, "a", "en")], none.schema))
     assert language.identify(one, {}).select("lang_pred").first()[0] == "und"
     assert quality.learn(one, spark.createDataFrame([], "doc_id bigint, quality int")) is None
-    assert quality.score(none, None).agg(F.count("*")).first()[0] == 0
+    assert none.select(quality.scorer(quality.QualityModel(b"", b"", [0.0] * 9))("text")).collect() == []

@@ -8,6 +8,7 @@ by logistic calibration on labelled documents that the dictionaries don't hold.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,7 +101,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = texts.join(F.broadcast(sample), "id").withColumn("half", F.pmod(F.xxhash64("id", F.lit(5)), F.lit(2)))
     cut: dict[int, list] = {0: [], 1: []}
     for r in rows.where("half = 0").select("label", excerpt("text", "id", excerpt_chars).alias("text")).collect():
-        cut[r.label].append((hash_order(r.text), r.text))
+        cut[r.label].append((zlib.crc32(r.text.encode()), r.text))  # an order that mixes languages
     bad, good = (dictionary([t for _, t in sorted(cut[k])], dictionary_bytes) for k in (0, 1))
     if not good or not bad:
         return None
@@ -110,25 +111,17 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return QualityModel(good, bad, _calibrated(_features(found[:, 1:]), found[:, 0]).tolist())
 
 
-def hash_order(text: str) -> int:
-    """A fixed order of excerpts that mixes languages and lengths."""
-    import zlib
-    return zlib.crc32(text.encode())
-
-
-def score(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score`` for every whole text: the probability that it is good.
+def scorer(model: QualityModel | None):
+    """A function from a text column to the probability that the whole text is good.
 
     Null texts count as empty. Without a model every score is 1, so that nothing
     is rejected unseen.
     """
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     if model is None:
-        return rows.select("doc_id", F.lit(1.0).alias("score"))
+        return lambda text: F.lit(1.0)
 
-    def run(batches):
-        for batch in batches:
-            sizes = _sizes(batch.column(1).fill_null("").to_pylist(), model.good, model.bad)
-            found = _probability(_features(sizes), np.array(model.weights))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "score"])
-    return rows.mapInArrow(run, "doc_id bigint, score double")
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        sizes = _sizes(text.fill_null("").to_pylist(), model.good, model.bad)
+        return pa.array(_probability(_features(sizes), np.array(model.weights)))
+    return scored

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, decontamination, jaccard, language, quality, token_files
+from tidepool.llm import bpe, decontamination, jaccard, language, quality, secrets, sharding, token_files, warc
 from tidepool.llm.compression import held_out
 from tidepool.session import scratch_path
 from tidepool.sources.tables import read_table
@@ -45,7 +45,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from three quarters of the labelled ones."""
     labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 4, 2))
     docs = read_table(spark, data_dir, "documents")
-    found = quality.score(docs, quality.learn(docs, labels))
+    found = docs.select("doc_id", quality.scorer(quality.learn(docs, labels))("text").alias("score"))
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "score",
                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
@@ -60,3 +60,32 @@ def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's word-level ids and of the text decoded from them."""
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in every document: numbers of each base kind, a digest of their spans, and all spans."""
+    found = secrets.scan(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    kinds = [r.kind for r in secrets.BASE_RULES]
+    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"),
+                        secrets.written(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones once, and return what the archives hold."""
+    folder = scratch_path(spark, "web-archives")
+    files = warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(files, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that lie in 32 shards by a hash of their id, moved to 40 shards of near equal bytes."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    old = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int"))
+    folders = sharding.reshard(old, 40, scratch_path(spark, "document-shards"))
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, folders, docs.schema).select(
+        "doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
