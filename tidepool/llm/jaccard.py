@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import broadcast_if_few, stored
 from tidepool.llm.words import SPACED, groups, hashed_words, mix, shingle_hashes, text_bytes
 from tidepool.operators.graph import connected_components
 
@@ -104,42 +104,65 @@ def _post(n_buckets: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """For one bucket, the shingles of each set that other sets hold too, with their numbers of sets."""
-    join = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
-    postings, answered = join("postings").reshape(-1, 2), join("answered").reshape(-1, 2)
-    order = np.lexsort((postings[:, 1], postings[:, 0]))
-    postings = postings[order]
-    new = np.ones(len(postings), bool)
-    new[1:] = (postings[1:] != postings[:-1]).any(axis=1)  # copies of a set in other batches count once
-    postings = postings[new]
-    start = np.flatnonzero(np.concatenate([[True], postings[1:, 0] != postings[:-1, 0]])) if len(postings) else order
-    count = np.diff(np.append(start, len(postings)))
-    held = np.where(np.isin(postings[start, 0], join("marks")), ALL, count.astype(np.uint32))
-    held = np.repeat(held, count)
-    shared = np.concatenate([postings[held > 1], answered])
-    held = np.concatenate([held[held > 1], np.full(len(answered), ALL)])
-    order = np.argsort(shared[:, 1], kind="stable")
-    shared, held = shared[order], held[order]
-    digests, first = np.unique(shared[:, 1], return_index=True)
-    ends = np.append(first, len(shared))
-    return pa.table({
-        "digest": pa.array(digests, pa.int64()),
-        "n": pa.array(np.diff(ends), pa.int64()),
-        "entries": pa.array(np.add.reduceat(np.append(held, 0).astype(np.int64), first), pa.int64()),
-        "hashes": pa.array([shared[a:b, 0].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
-        "held": pa.array([held[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())})
-
-
-def shared_shingles(sets: DataFrame) -> DataFrame:
-    """The ``n`` shingles of each set that others hold, in one row per bucket; ``held`` is by how many.
+def _packed(digest: np.ndarray, hashes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles in order of their set: the sets, their first entries and the end, and the ordered columns."""
+    order = np.argsort(digest, kind="stable")
+    digests, first = np.unique(digest[order], return_index=True)
+    return digests, np.append(first, len(digest)), hashes[order], held[order]
+
+
+def _answer(n_parts: int, counts_only: bool):
+    """For one bucket of shingles, those that several sets hold, dealt to parts by set."""
+    def run(table: pa.Table) -> pa.Table:
+        join = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.int64)
+        postings, answered = join("postings").reshape(-1, 2), join("answered").reshape(-1, 2)
+        postings = postings[np.lexsort((postings[:, 1], postings[:, 0]))]
+        new = np.ones(len(postings), bool)
+        new[1:] = (postings[1:] != postings[:-1]).any(axis=1)  # copies of a set in other batches count once
+        postings = postings[new]
+        start = np.flatnonzero(np.append(True, postings[1:, 0] != postings[:-1, 0])[:len(postings)])
+        count = np.diff(np.append(start, len(postings)))
+        held = np.repeat(np.where(np.isin(postings[start, 0], join("marks")), ALL, count.astype(np.uint32)), count)
+        shared = np.concatenate([postings[held > 1], answered])
+        held = np.concatenate([held[held > 1], np.full(len(answered), ALL)])
+        part = shared[:, 1].view(np.uint64) % np.uint64(n_parts) if len(shared) else held
+        rows = []
+        for number in np.unique(part).tolist():
+            own = part == number
+            digests, ends, hashes, times = _packed(shared[own, 1], shared[own, 0], held[own])
+            rows.append({"part": number, "digests": digests.tobytes(), "sizes": np.diff(ends).tobytes(),
+                         "hashes": b"" if counts_only else hashes.tobytes(), "held": b"" if counts_only else times.tobytes()})
+        return pa.Table.from_pylist(rows, pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("digests", "sizes", "hashes", "held"))]))
+    return run
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row for each set of a part."""
+    join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+    digests, sizes = join("digests", np.int64), join("sizes", np.int64)
+    hashes, held = join("hashes", np.int64), join("held", np.uint32)
+    if not len(hashes):
+        digests, of = np.unique(digests, return_inverse=True)
+        return pa.table({"digest": digests, "n": np.bincount(of, sizes).astype(np.int64), "entries": np.zeros(len(digests), np.int64),
+                         "hashes": pa.array([b""] * len(digests)), "held": pa.array([b""] * len(digests))})
+    digests, ends, hashes, held = _packed(np.repeat(digests, sizes), hashes, held)
+    spans = list(zip(ends[:-1].tolist(), ends[1:].tolist()))
+    return pa.table({"digest": digests, "n": np.diff(ends), "entries": np.add.reduceat(held.astype(np.int64), ends[:-1]),
+                     "hashes": pa.array([hashes[a:b].tobytes() for a, b in spans]), "held": pa.array([held[a:b].tobytes() for a, b in spans])})
+
+
+def shared_shingles(sets: DataFrame, counts_only: bool = False) -> DataFrame:
+    """``digest, n, entries, hashes, held``: the ``n`` shingles of each set that others hold, and by how many.
 
     ``entries`` sums up ``held``: the entries in the inverted lists of these shingles.
+    Postings travel packed, first to a bucket of shingles and then to a part of the sets.
     """
     total = sets.agg(F.sum(F.length("hashes")) / 8).first()[0] or 0
-    n_buckets = 1 + int(total // POSTINGS_PER_BUCKET)
-    return (sets.select("digest", "hashes").mapInArrow(_post(n_buckets), "bucket int, postings binary, marks binary, answered binary")
-            .groupBy("bucket").applyInArrow(_answer, "digest bigint, n bigint, entries bigint, hashes binary, held binary"))
+    n = 1 + int(total // POSTINGS_PER_BUCKET)
+    posted_ = sets.select("digest", "hashes").mapInArrow(_post(n), "bucket int, postings binary, marks binary, answered binary")
+    answered = posted_.groupBy("bucket").applyInArrow(
+        _answer(n, counts_only), "part int, digests binary, sizes binary, hashes binary, held binary")
+    return answered.groupBy("part").applyInArrow(_gathered, "digest bigint, n bigint, entries bigint, hashes binary, held binary")
 
 
 def _signatures(percent: int, boundary: int):
@@ -152,9 +175,7 @@ def _signatures(percent: int, boundary: int):
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                n, parts = r["n_shingles"], r["parts"]
-                hashes = np.frombuffer(b"".join(p["hashes"] for p in parts), np.uint64)
-                held = np.frombuffer(b"".join(p["held"] for p in parts), np.uint32)
+                n, hashes, held = r["n_shingles"], np.frombuffer(r["hashes"], np.uint64), np.frombuffer(r["held"], np.uint32)
                 hashes = hashes[np.lexsort((hashes, held))]
                 alone = n - len(hashes)
                 room = missing(n, percent) - alone
@@ -186,9 +207,11 @@ def _similar(percent: int):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough; only sets that stand in a pair travel."""
+    pairs = stored(pairs, "possible-pairs")
     side = lambda k: sets.select(F.col("digest").alias(k), F.col("hashes").alias(f"set_{k}"))
-    return stored(pairs.join(side("x"), "x").join(side("y"), "y").select("x", "y", "set_x", "set_y")
+    partners = side("y").join(broadcast_if_few(pairs.select("y").distinct()), "y", "left_semi")
+    return stored(side("x").join(broadcast_if_few(pairs), "x").join(partners, "y").select("x", "y", "set_x", "set_y")
                   .mapInArrow(_similar(percent), "x bigint, y bigint"), "similar-sets")
 
 
@@ -215,11 +238,11 @@ def similarity_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5
     fewest = F.floor((percent * F.col("n_shingles") + 99) / 100).cast("bigint")
     needed = F.floor((percent * fewest + 99) / 100).cast("bigint")
     needed = 1 + F.floor((fewest - needed) / 2)
-    held = shared_shingles(sets.where("n_shingles > 0")).groupBy("digest").agg(F.sum("n").alias("n"))
+    held = shared_shingles(sets.where("n_shingles > 0"), counts_only=True).select("digest", "n")
     chosen = stored(nodes.join(held, "digest").where(F.col("n") >= needed).select("doc_id", "digest"), "join-candidates")
-    texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    whole = shingle_sets(texts, shingle_words, percent, whole=True)
-    whole = stored(whole.join(chosen.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "candidate-sets")
+    # The digest takes the place of the id, which other texts may share.
+    texts = docs.join(broadcast_if_few(chosen), "doc_id").select(F.col("digest").alias("doc_id"), "text").dropDuplicates(["doc_id", "text"])
+    whole = stored(shingle_sets(texts, shingle_words, percent, whole=True).where("doc_id = digest").drop("doc_id"), "candidate-sets")
     links = _links(whole, percent)
     groups_ = connected_components(links, "x", "y").select(F.col("node").alias("digest"), "component")
     named = sets.select("doc_id", "n_shingles", "digest").join(groups_, "digest", "left").withColumn(
@@ -237,9 +260,8 @@ def _links(whole: DataFrame, percent: int) -> DataFrame:
     # A prefix of m elements has m (m - 1) / 2 pairs and scans m lists; it has m - 2 elements that may be missing.
     longest = 2 * (entries or 0) / (shared or 1) - 1
     boundary = int(min(LARGEST_ENUMERATED, max(0, longest) * 100 / max(1, 100 - percent)))
-    rows = parts.groupBy("digest").agg(F.collect_list(F.struct("hashes", "held")).alias("parts")).join(
-        whole.select("digest", "n_shingles"), "digest")
-    lists = rows.select("digest", "n_shingles", "parts").mapInArrow(
+    rows = parts.join(whole.select("digest", "n_shingles"), "digest")
+    lists = rows.select("digest", "n_shingles", "hashes", "held").mapInArrow(
         _signatures(percent, boundary), "digest bigint, n bigint, alone bigint, signature bigint")
     lists = stored(lists, "inverted-lists")
     pivots = lists.groupBy("signature").agg(F.min(F.struct("alone", "digest", "n")).alias("p"), F.count("*").alias("members")).where(
