@@ -66,9 +66,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places of secrets in every document: numbers of each base kind, a digest of their spans, and all spans."""
     found = secrets.scan(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     kinds = [r.kind for r in secrets.BASE_RULES]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in kinds]
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    return found.select("doc_id", *counts, F.sha2(secrets.written(base), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(number, kinds), F.sha2(secrets.written(base), 256).alias("base_sha256"),
                         secrets.written(F.col("secrets")).alias("spans"))
 
 
