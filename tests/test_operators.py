@@ -41,30 +41,29 @@ def test_extreme_row_and_concat(spark):
 
 
 def test_joins_row_counts(spark):
-    names = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww")], "id long, name string")
-    cities = spark.createDataFrame([(1, "bj"), (2, "sh"), (4, "gz")], "id long, city string")
-    assert J.inner_join(names, cities, ["id"]).count() == 2
-    assert J.left_join(names, cities, ["id"]).count() == 3
+    names = spark.createDataFrame([(10, "oak"), (20, "elm"), (30, "ash"), (40, "yew")], "id long, name string")
+    cities = spark.createDataFrame([(20, "north"), (50, "south"), (60, "west")], "id long, city string")
+    assert J.inner_join(names, cities, ["id"]).count() == 1
+    assert J.left_join(names, cities, ["id"]).count() == 4
     assert J.right_join(names, cities, ["id"]).count() == 3
     full = J.full_join(names, cities, ["id"]).collect()
-    assert len(full) == 4 and {r.city for r in full if r.id == 3} == {"-"}
+    assert len(full) == 6 and {r.city for r in full if r.id == 30} == {"-"}
     assert J.cross_join(names.limit(2), cities).count() == 6
-    assert J.broadcast_lookup(names, cities, "id").count() == 3
+    assert J.broadcast_lookup(names, cities, "id").count() == 4
 
 
 def test_top_n(spark):
-    df = spark.createDataFrame([(2, "zs"), (4, "ls"), (3, "ww"), (1, "xw"), (1, "aw"), (1, "mw")], "id long, name string")
-    top = AG.top_n_per_group(df, ["id"], [F.col("name")], 2).where("id = 1").orderBy("rank_no")
-    assert [r.name for r in top.collect()] == ["aw", "mw"]
-    assert [r.name for r in AG.top_n(df, [F.col("id"), F.col("name").desc()], 3).collect()] == ["xw", "mw", "aw"]
+    df = spark.createDataFrame([(7, "plum"), (5, "fig"), (5, "kiwi"), (9, "lime"), (5, "date")], "id long, name string")
+    top = AG.top_n_per_group(df, ["id"], [F.col("name")], 2).where("id = 5").orderBy("rank_no")
+    assert [r.name for r in top.collect()] == ["date", "fig"]
+    assert [r.name for r in AG.top_n(df, [F.col("id"), F.col("name").desc()], 4).collect()] == ["kiwi", "fig", "date", "plum"]
 
 
 def test_tumbling_counts(spark):
-    base = 1553503211000
-    rows = [("hello", base)] + [("hello", base + 1001 * i) for i in range(1, 6)]
+    rows = [("door", 60_000 + ms) for ms in (0, 9_999, 10_000, 25_000, 29_999, 20_000)]
     df = spark.createDataFrame(rows, "k string, ms long").withColumn("ts", F.timestamp_millis("ms"))
-    out = tumble(df, ["k"], "ts", "3 seconds", [F.count("*").alias("n")]).orderBy("window_start")
-    assert [r.n for r in out.collect()] == [1, 3, 2]
+    out = tumble(df, ["k"], "ts", "10 seconds", [F.count("*").alias("n")]).orderBy("window_start")
+    assert [r.n for r in out.collect()] == [2, 1, 3]
 
 
 def test_word_count_and_changelog(spark):
@@ -78,13 +77,13 @@ def test_word_count_and_changelog(spark):
 
 
 def test_asof_join_versions(spark):
-    ticks = spark.createDataFrame([(i, t) for i, t in enumerate([1.82, 1.26, 2.98, 4.33, 5.57, 5.99, 14.0, 20.0])],
+    ticks = spark.createDataFrame([(i, t) for i, t in enumerate([2.0, 3.5, 8.0, 8.5, 30.0])],
                                   "id long, t double").withColumn("k", F.lit("x"))
-    versions = spark.createDataFrame([(1.0, 10.2), (4.0, 10.1), (7.0, 10.0), (16.0, 10.1)], "vt double, price double") \
+    versions = spark.createDataFrame([(3.0, 55.0), (8.0, 44.0), (9.5, 33.0)], "vt double, price double") \
         .withColumn("k", F.lit("x"))
     for chunk in (None, 3):
         out = J.asof_join(ticks, versions, ["k"], "t", "vt", ["vt"], ["price"], chunk_width=chunk).orderBy("id")
-        assert [r.price for r in out.collect()] == [10.2, 10.2, 10.2, 10.1, 10.1, 10.1, 10.0, 10.1]
+        assert [r.price for r in out.collect()] == [None, 55.0, 44.0, 44.0, 33.0]
 
 
 def test_route_and_partitioning(spark):

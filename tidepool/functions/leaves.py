@@ -11,14 +11,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\r\n"
+# What counts as a number in text; casts alone also take "NaN", "12d" and "7f".
+NUMBER = r"^\s*[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
 def parse(payload: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; null for null, empty or malformed text."""
-    return F.try_parse_json(payload)
+    """Parse JSON text into a VARIANT; null for null, empty or malformed text.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: whatever follows the value then makes it malformed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return bind(wrapped, lambda v: F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
 
 
 def bracketed(payload: Column) -> Column:
     """Text that starts with '{' or '[' and ends with '}' or ']' (no junk after the value)."""
-    t = F.trim(payload)
+    t = F.trim(payload, F.lit(WHITE_SPACE))
     return F.substring(t, 1, 1).isin("{", "[") & F.substring(t, -1, 1).isin("}", "]")
 
 
@@ -92,7 +102,7 @@ def double_value(v: Column, path: str) -> Column:
 
 def digit_seconds(v: Column, path: str) -> Column:
     """Whole epoch seconds from a number or from digit text (white space trimmed)."""
-    t = F.trim(text(v, path))
+    t = F.trim(text(v, path), F.lit(WHITE_SPACE))
     return F.when(t.rlike(r"^[0-9]{1,18}$"), t.cast("bigint"))
 
 
@@ -107,9 +117,9 @@ def text_struct(v: Column, fields: list[str]) -> Column:
 
 def long_text(t: Column) -> Column:
     """A whole number from numeric text; null when not numeric or not whole."""
-    d = t.try_cast("double")
-    return F.coalesce(t.try_cast("bigint"), _whole(d))
+    return F.coalesce(t.try_cast("bigint"), _whole(double_text(t)))
 
 
 def double_text(t: Column) -> Column:
-    return t.try_cast("double")
+    """A number from numeric text; null when it is anything else."""
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))

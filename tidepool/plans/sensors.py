@@ -295,9 +295,8 @@ def sliding_sums(readings: DataFrame, n: int = 5, slide: int = 2) -> DataFrame:
 
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:
-    """Per sensor temperature behaviour: mean, spread, range and reading count of plausible values."""
-    plausible = _valued(readings).where((F.col("temperature") > -100) & (F.col("temperature") < 300))
-    return plausible.groupBy("sensor_id").agg(
+    """Per sensor temperature behaviour: mean, spread, range and reading count."""
+    return _valued(readings).groupBy("sensor_id").agg(
         F.avg("temperature").alias("mean_t"), F.coalesce(F.stddev_samp("temperature"), F.lit(0.0)).alias("std_t"),
         F.min("temperature").alias("min_t"), F.max("temperature").alias("max_t"), F.count("*").alias("n"))
 
