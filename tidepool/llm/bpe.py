@@ -9,7 +9,6 @@ the vocabulary's end-of-word mark.
 
 from __future__ import annotations
 
-import functools
 import json
 import unicodedata
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import models
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.pretokens import Cache, cuts, load, named, special, unnamed
 from tidepool.llm.words import groups
 
@@ -79,20 +79,11 @@ class ForcedCutEncoder:
         return b" ".join(self.tokens[ids])
 
 
-@functools.cache
-def encoder(path: str) -> ForcedCutEncoder:
-    """One encoder for each file and worker process, so that its cache outlives a task."""
-    return ForcedCutEncoder(path)
-
-
-def encoded_texts(batches, path: str):
+def encoded_texts(batches, own: ForcedCutEncoder):
     """Ids of every text of ``doc_id, text`` batches: one list of ids and arrays for each group of rows."""
-    own = encoder(path)
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).fill_null("").to_pylist()
-        sizes = [t.encode() for t in texts]
-        for first, part in groups(sizes):
-            yield ids.slice(first, len(part)), own.encode(texts[first:first + len(part)])
+        for first, part in groups(batch.column(1)):
+            yield batch.column(0).slice(first, len(part)), own.encode([t.decode() for t in part])
 
 
 def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -102,21 +93,21 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` for every whole text; null and empty texts have no ids."""
     def run(batches):
-        for ids, arrays in encoded_texts(batches, path):
+        for ids, arrays in encoded_texts(batches, ForcedCutEncoder(path)):
             flat = np.concatenate(arrays).astype(np.int32)
             offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "ids"])
-    return _rows(docs, id_col, text_col).mapInArrow(run, "doc_id bigint, ids array<int>")
+    return _rows(docs, id_col, text_col).mapInArrow(frugal(run), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id, text`` from rows of ``doc_id, ids``, every special token spelled out."""
     def run(batches):
-        own = encoder(path)
+        own = ForcedCutEncoder(path)
         for batch in batches:
             texts = [own.decode(np.array(x or [], np.int64)).decode() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(frugal(run), "doc_id bigint, text string")
 
 
 def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,12 +118,12 @@ def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_
     from hashlib import sha256
 
     def run(batches):
-        own = encoder(path)
-        for ids, arrays in encoded_texts(batches, path):
+        own = ForcedCutEncoder(path)
+        for ids, arrays in encoded_texts(batches, own):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(a) for a in arrays], pa.int64()),
                 pa.array([sha256(a.astype("<u4").tobytes()).hexdigest() for a in arrays]),
                 pa.array([sha256(own.decode(a)).hexdigest() for a in arrays])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return _rows(docs, id_col, text_col).mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        frugal(run), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

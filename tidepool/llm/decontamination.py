@@ -1,7 +1,7 @@
 """Find benchmark passages in a corpus through a positional inverted index.
 
 The corpus index is a table of segments. A segment covers the documents of
-about half a million words and holds, for every term, the sorted positions
+about a megabyte of text and holds, for every term, the sorted positions
 where it stands. A phrase is looked up in each segment by starting from the
 positions of its rarest term there and keeping those where every other term,
 from rare to frequent, stands at its own offset. Terms are 64-bit word hashes.
@@ -17,10 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.storage import stored
 from tidepool.llm.words import ALNUM, groups, hashed_words, text_bytes
 
-SEGMENT_BYTES = 3 << 20
 # Unused positions between documents: no match within this distance crosses one.
 GAP = 4096
 PHRASES_AT_ONCE = 100_000
@@ -33,8 +33,8 @@ MATCH_SCHEMA = "segment bigint, doc_pos int, doc_id bigint, item_id bigint, star
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        ids, texts = batch.column(0), text_bytes(batch.column(1))
-        for first, part in groups(texts, SEGMENT_BYTES):
+        ids = batch.column(0)
+        for first, part in groups(batch.column(1)):
             hashes, bounds = hashed_words(part, ALNUM)
             n_words = np.diff(bounds)
             positions = np.arange(len(hashes)) + np.repeat(np.arange(len(part)) * GAP, n_words)
@@ -58,7 +58,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     separate documents. A document longer than a segment has one of its own.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return stored(rows.mapInArrow(_segments, INDEX_SCHEMA), "positional-index")
+    return stored(rows.mapInArrow(frugal(_segments), INDEX_SCHEMA), "positional-index")
 
 
 def phrases(items: DataFrame, n_words: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -81,7 +81,7 @@ def phrases(items: DataFrame, n_words: int, id_col: str = "item_id", text_col: s
                                              names=["item_id", "terms"])
 
     rows = items.select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(windows, "item_id bigint, terms binary")
+    return rows.mapInArrow(frugal(windows), "item_id bigint, terms binary")
 
 
 def _lookup(terms, counts, positions, wanted: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +117,7 @@ def _search(items: np.ndarray, by_length: dict[int, tuple[np.ndarray, np.ndarray
     """The search of one block of phrases, to be mapped over segments."""
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 terms, counts = np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["counts"], np.uint32)
                 positions, n_words = np.frombuffer(row["positions"], np.uint32), np.array(row["n_words"], np.int64)
                 first_word = np.cumsum(n_words) - n_words + np.arange(len(n_words)) * GAP
@@ -168,7 +168,7 @@ def find(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
         by_length = {k: (np.array([number[r["item_id"]] for r in v], np.int64),
                          np.frombuffer(b"".join(bytes(r["terms"]) for r in v), np.uint64).reshape(-1, k))
                      for k, v in sizes.items()}
-        return index.mapInArrow(_search(np.array(names, object), by_length, slop), MATCH_SCHEMA)
+        return index.mapInArrow(frugal(_search(np.array(names, object), by_length, slop)), MATCH_SCHEMA)
 
     for row in wanted.toLocalIterator():
         block.append(row)

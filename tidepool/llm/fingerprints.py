@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.words import mix, span_hashes
 
 LEAST, NORMAL, MOST = 16, 48, 255
@@ -112,4 +113,4 @@ def compare(rows: DataFrame, text_col: str, others: dict[str, str], keep: list[s
     types = dict(rows.dtypes)
     schema = ", ".join([*(f"`{c}` {types[c]}" for c in keep), "fingerprint string",
                         *(f"`{n}` {'string' if n.endswith('_fingerprint') else 'double'}" for n in names)])
-    return rows.select(*keep, text_col, *others.values()).mapInArrow(run, schema)
+    return rows.select(*keep, text_col, *others.values()).mapInArrow(frugal(run), schema)

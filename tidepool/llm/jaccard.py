@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.storage import broadcast_if_few, stored
-from tidepool.llm.words import SPACED, groups, hashed_words, mix, shingle_hashes, text_bytes
+from tidepool.llm.words import SPACED, groups, hashed_words, mix, shingle_hashes
 from tidepool.operators.graph import connected_components
 
-POSTINGS_PER_BUCKET = 1_500_000
+POSTINGS_PER_BUCKET = 1_000_000
 BATCH_BYTES = 8 << 20
 # A shingle that more sets of one batch hold is ranked after all others.
 COMMON = 32
@@ -51,8 +52,8 @@ def posted(n, percent: int):
 def _sets(shingle_words: int, percent: int, whole: bool):
     def run(batches):
         for batch in batches:
-            ids, texts = batch.column(0), text_bytes(batch.column(1))
-            for first, part in groups(texts):
+            ids = batch.column(0)
+            for first, part in groups(batch.column(1)):
                 words, bounds = hashed_words(part, SPACED)
                 sizes, digests, hashes = [], [], []
                 for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -69,7 +70,7 @@ def _sets(shingle_words: int, percent: int, whole: bool):
 
 def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, whole: bool) -> DataFrame:
     """Per row of ``doc_id, text``: set size, digest of the set, and its sorted hashes or the smallest of them."""
-    return docs.mapInArrow(_sets(shingle_words, percent, whole),
+    return docs.mapInArrow(frugal(_sets(shingle_words, percent, whole)),
                            "doc_id bigint, n_shingles bigint, digest bigint, hashes binary")
 
 
@@ -77,7 +78,7 @@ def _post(n_buckets: int):
     """Deal each batch's postings to buckets by hash; common shingles are answered at once."""
     def run(batches):
         parts = ((batch.column(0).slice(first, len(part)).to_pylist(), part)
-                 for batch in batches for first, part in groups(batch.column(1).to_pylist(), BATCH_BYTES))
+                 for batch in batches for first, part in groups(batch.column(1), BATCH_BYTES))
         for number, (digests, part) in enumerate(parts):
             sets = dict(zip(digests, part))
             digest = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(x) // 8 for x in sets.values()])
@@ -159,7 +160,7 @@ def shared_shingles(sets: DataFrame, counts_only: bool = False) -> DataFrame:
     """
     total = sets.agg(F.sum(F.length("hashes")) / 8).first()[0] or 0
     n = 1 + int(total // POSTINGS_PER_BUCKET)
-    posted_ = sets.select("digest", "hashes").mapInArrow(_post(n), "bucket int, postings binary, marks binary, answered binary")
+    posted_ = sets.select("digest", "hashes").mapInArrow(frugal(_post(n)), "bucket int, postings binary, marks binary, answered binary")
     answered = posted_.groupBy("bucket").applyInArrow(
         _answer(n, counts_only), "part int, digests binary, sizes binary, hashes binary, held binary")
     return answered.groupBy("part").applyInArrow(_gathered, "digest bigint, n bigint, entries bigint, hashes binary, held binary")
@@ -212,7 +213,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda k: sets.select(F.col("digest").alias(k), F.col("hashes").alias(f"set_{k}"))
     partners = side("y").join(broadcast_if_few(pairs.select("y").distinct()), "y", "left_semi")
     return stored(side("x").join(broadcast_if_few(pairs), "x").join(partners, "y").select("x", "y", "set_x", "set_y")
-                  .mapInArrow(_similar(percent), "x bigint, y bigint"), "similar-sets")
+                  .mapInArrow(frugal(_similar(percent)), "x bigint, y bigint"), "similar-sets")
 
 
 def _possible(a: str, b: str, percent: int):
@@ -262,7 +263,7 @@ def _links(whole: DataFrame, percent: int) -> DataFrame:
     boundary = int(min(LARGEST_ENUMERATED, max(0, longest) * 100 / max(1, 100 - percent)))
     rows = parts.join(whole.select("digest", "n_shingles"), "digest")
     lists = rows.select("digest", "n_shingles", "hashes", "held").mapInArrow(
-        _signatures(percent, boundary), "digest bigint, n bigint, alone bigint, signature bigint")
+        frugal(_signatures(percent, boundary)), "digest bigint, n bigint, alone bigint, signature bigint")
     lists = stored(lists, "inverted-lists")
     pivots = lists.groupBy("signature").agg(F.min(F.struct("alone", "digest", "n")).alias("p"), F.count("*").alias("members")).where(
         "members > 1").select("signature", "p.*")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.compression import bounded_sample, compressor, dictionary, excerpt
+from tidepool.llm.memory import frugal
 
 UNKNOWN = "und"
 LEVEL = 6
@@ -65,4 +66,4 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
                                              names=["doc_id", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double, accepted boolean")
+    return rows.mapInArrow(frugal(run), "doc_id bigint, lang_pred string, score double, accepted boolean")

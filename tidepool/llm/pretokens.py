@@ -114,7 +114,7 @@ def unnamed(token: str) -> bytes:
 class Cache:
     """Ids of the distinct byte spans seen so far, at most about ``limit`` of them."""
 
-    def __init__(self, encode, limit: int = 1_000_000):
+    def __init__(self, encode, limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self.clear()
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.compression import bounded_sample, compressor, dictionary, excerpt
+from tidepool.llm.memory import frugal
 
 LEVEL = 6
 SEGMENT_BYTES = 200
@@ -83,7 +84,7 @@ def _measured(rows: DataFrame, good: bytes, bad: bytes, keep: str) -> DataFrame:
             sizes = _sizes(batch.column(1).fill_null("").to_pylist(), good, bad)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sizes.T)], names=[keep, "good", "bad", "length"])
     kind = dict(rows.dtypes)[keep]
-    return rows.select(keep, "text").mapInArrow(run, f"{keep} {kind}, good double, bad double, length double")
+    return rows.select(keep, "text").mapInArrow(frugal(run), f"{keep} {kind}, good double, bad double, length double")
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",

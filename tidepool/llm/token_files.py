@@ -9,7 +9,6 @@ touches no token page at all.
 
 from __future__ import annotations
 
-import functools
 import zlib
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.pretokens import Cache, cuts, load, named, special
 from tidepool.llm.words import groups
 
@@ -51,12 +51,6 @@ class ByteLevelEncoder:
         return out
 
 
-@functools.cache
-def encoder(path: str) -> ByteLevelEncoder:
-    """One encoder for each file and worker process, so that its cache outlives a task."""
-    return ByteLevelEncoder(path)
-
-
 def write_tokens(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Encode every whole text, end it with ``end_id`` and write ``doc_id, n_tokens, ids`` to the folder ``out``.
@@ -65,11 +59,10 @@ def write_tokens(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0
     ascending document id, rows without an id first.
     """
     def run(batches):
-        own = encoder(tokenizer_path)
+        own = ByteLevelEncoder(tokenizer_path)
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            for first, part in groups([t.encode() for t in texts]):
-                arrays = own.encode(texts[first:first + len(part)])
+            for first, part in groups(batch.column(1)):
+                arrays = own.encode([t.decode() for t in part])
                 size = np.array([len(a) + 1 for a in arrays])
                 ends = np.cumsum(size)
                 flat = np.full(ends[-1], end_id, np.int32)
@@ -83,7 +76,7 @@ def write_tokens(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, "doc_id bigint, n_tokens int, ids array<int>").write.options(**WRITER).parquet(out)
+    ordered.mapInArrow(frugal(run), "doc_id bigint, n_tokens int, ids array<int>").write.options(**WRITER).parquet(out)
 
 
 def read_tokens(spark: SparkSession, path: str, first_id: int | None = None, last_id: int | None = None) -> DataFrame:
@@ -111,7 +104,7 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
 
     rows = read_tokens(spark, path).select(
         "doc_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "ids")
-    docs = rows.mapInArrow(run, "doc_id bigint, file string, row bigint, n_tokens bigint, ids_crc32 bigint")
+    docs = rows.mapInArrow(frugal(run), "doc_id bigint, file string, row bigint, n_tokens bigint, ids_crc32 bigint")
     sizes = read_tokens(spark, path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("file")) - F.col("total")
     within = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("row")) - F.col("n_tokens")

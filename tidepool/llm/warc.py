@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.memory import frugal
 from tidepool.llm.storage import stored
 
 CHUNK = 1 << 20
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [name], "records": [count]})
 
-    return stored(rows.select("page_id", "url", "html", "kept").mapInArrow(run, "path string, records bigint"), "archive-list")
+    return stored(rows.select("page_id", "url", "html", "kept").mapInArrow(frugal(run), "path string, records bigint"), "archive-list")
 
 
 def members(source) -> Iterator[bytes]:
@@ -150,4 +151,4 @@ def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataF
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path").repartition(max(1, files.count())).mapInArrow(run, RECORD_SCHEMA)
+    return files.select("path").repartition(max(1, files.count())).mapInArrow(frugal(run), RECORD_SCHEMA)

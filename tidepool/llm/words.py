@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1_000_000
 
 
 def _table(separators: bytes) -> np.ndarray:
@@ -41,7 +42,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-@functools.cache
+@functools.lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     up = np.full(1 << bits, _BASE, np.uint64)
@@ -57,22 +58,25 @@ def _byte_values() -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans ``data[start:end]``; equal bytes hash alike wherever they stand."""
-    up, down = _powers(max(22, len(data).bit_length()))
+    up, down = _powers(max(20, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def groups(texts: list[bytes], size: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of texts of about ``size`` bytes (a longer text alone), each with the index of its first."""
-    first = total = 0
-    for i, text in enumerate(texts):
-        if i > first and total + len(text) > size:
-            yield first, texts[first:i]
-            first, total = i, 0
-        total += len(text) + 1
-    if first < len(texts):
-        yield first, texts[first:]
+def groups(column: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """UTF-8 texts (or binary values) of an Arrow column in runs of about ``size`` bytes, a longer one alone.
+
+    Each run comes with the index of its first value; null is empty. Only one run
+    at a time is copied out of the column.
+    """
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield first, text_bytes(column.slice(first, last - first))
+        first = last
 
 
 def hashed_words(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
