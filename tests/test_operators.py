@@ -91,7 +91,8 @@ def test_route_and_partitioning(spark):
     routed = R.route(df, {"even": F.col("id") % 2 == 0}, other="odd")
     assert routed.where("route = 'even'").count() == 5
     parts = R.partition_by_expr(df, F.col("id") % 2, 2)
-    assert parts.rdd.getNumPartitions() == 2
+    placed = {(r.id % 2, r.part) for r in parts.select("id", F.spark_partition_id().alias("part")).collect()}
+    assert placed == {(0, 0), (1, 1)}
     obs_df, obs = R.count_rows(df)
     obs_df.collect()
     assert obs.get["count"] == 10
@@ -100,6 +101,9 @@ def test_route_and_partitioning(spark):
 def test_long_sliding_windows_match_short_definition(spark):
     # Made-up readings of one key; 5-minute windows sliding by one minute, both pane forms.
     rows = [("p", t, v) for t, v in [(0, 3), (61, 5), (130, 5), (700, 1), (705, 9), (1500, 2)]]
+    unnamed = spark.createDataFrame([(None, t, v) for _, t, v in rows], "k string, ts long, v long")
+    assert pane_slide_long(unnamed, ["k"], "ts", 300, 60, {"n": F.count("*")}, {"n": "count"}).count() == \
+        pane_slide(unnamed, ["k"], "ts", 300, 60, {"n": F.count("*")}, {"n": F.sum}).count() > 0
     df = spark.createDataFrame(rows, "k string, ts long, v long")
     a = pane_slide(df, ["k"], "ts", 300, 60, {"lo": F.min("v"), "hi": F.max("v")}, {"lo": F.min, "hi": F.max})
     b = pane_slide_long(df, ["k"], "ts", 300, 60, {"lo": F.min("v"), "hi": F.max("v")}, {"lo": "min", "hi": "max"})
@@ -128,7 +132,7 @@ def test_interval_join_and_cogroup(spark):
     assert got == [(1, 1), (2, 3), (3, 4)]
     closed = sorted((r.ida, r.idb) for r in J.interval_join(a, b, ["k"], "ta", "tb", -1.0, 1.0, "both").collect())
     assert closed == [(1, 1), (1, 2), (2, 3), (3, 4)]
-    ca = spark.createDataFrame([("r", "2026-03-02 00:00:01", "x", 1), ("r", "2026-03-02 00:00:01", "y", 2)],
+    ca = spark.createDataFrame([("r", "2026-03-02 00:00:01", "y", 10), ("r", "2026-03-02 00:00:01", "x", 9)],
                                "k string, t string, c string, s long").selectExpr("k", "CAST(t AS TIMESTAMP) AS t", "c", "s")
     cb = spark.createDataFrame([("r", "2026-03-02 00:00:01", "g", 1), ("q", "2026-03-02 00:00:05", "h", 1)],
                                "k string, t string, c string, s long").selectExpr("k", "CAST(t AS TIMESTAMP) AS t", "c", "s")

@@ -72,7 +72,7 @@ def partition_by_range(df: DataFrame, keys: list[str], n: int | None = None) ->
 
 def partition_by_expr(df: DataFrame, bucket: Column, n: int) -> DataFrame:
     """Rows go to the partition named by an integer bucket expression (e.g. even to 0, odd to 1)."""
-    return df.withColumn("_bucket", F.pmod(bucket, F.lit(n))).repartition(n, "_bucket").drop("_bucket")
+    return df.repartitionById(n, F.pmod(bucket, F.lit(n)).cast("int"))
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:

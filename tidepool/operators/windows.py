@@ -12,6 +12,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.keys import join_null_safe
 from tidepool.session import checkpoint_root
 
 
@@ -150,8 +151,8 @@ def pane_slide_long(df: DataFrame, keys: list[str], ts_s_col: str, size_s: int,
     prefix = running_part(F.col("_e") + (size_s - step_s), descending=False)
     s_cols = [F.col(n).alias("_s_" + n) for n in names]
     p_cols = [F.col(n).alias("_p_" + n) for n in names]
-    joined = suffix.select(*keys, "_e", F.col("_blk").alias("_sb"), *s_cols).join(
-        prefix.select(*keys, "_e", F.col("_blk").alias("_pb"), *p_cols), [*keys, "_e"])
+    joined = join_null_safe(suffix.select(*keys, "_e", F.col("_blk").alias("_sb"), *s_cols),
+                            prefix.select(*keys, "_e", F.col("_blk").alias("_pb"), *p_cols), [*keys, "_e"], "inner")
     same = F.col("_sb") == F.col("_pb")
     merged = joined.select(*keys, "_e", *[F.when(same, F.col("_s_" + n)).otherwise(
         _MERGE[how[n]](F.col("_s_" + n), F.col("_p_" + n))).alias(n) for n in names])

@@ -15,10 +15,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: st
     reader = spark.read.format("jdbc").option("url", url)
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
-    if query is not None:
-        reader = reader.option("query", query)
-    else:
-        reader = reader.option("dbtable", table)
+    # Spark splits only tables into ranges, so a query is read as a derived table.
+    reader = reader.option("dbtable", table if query is None else f"({query}) q")
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
