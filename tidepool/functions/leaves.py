@@ -85,19 +85,17 @@ def _whole(d: Column) -> Column:
 
 def long_value(v: Column, path: str) -> Column:
     """A whole number from a number or numeric text; null when absent or not numeric."""
-    return F.coalesce(F.try_variant_get(v, path, "bigint"),
-                      _whole(F.try_variant_get(v, path, "double")))
+    return F.coalesce(F.try_variant_get(v, path, "bigint"), _whole(double_value(v, path)))
 
 
 def int_value(v: Column, path: str) -> Column:
     """Like :func:`long_value` for 32-bit counters; out-of-range values are null."""
-    return F.coalesce(F.try_variant_get(v, path, "int"),
-                      _whole(F.try_variant_get(v, path, "double")).try_cast("int"))
+    return F.coalesce(F.try_variant_get(v, path, "int"), _whole(double_value(v, path)).try_cast("int"))
 
 
 def double_value(v: Column, path: str) -> Column:
     """A number from a number or numeric text; null when absent or not numeric."""
-    return F.try_variant_get(v, path, "double")
+    return double_text(text(v, path))
 
 
 def digit_seconds(v: Column, path: str) -> Column:
