@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import bpe, decontamination, jaccard, quality, secrets
+from tidepool.llm.memory import small_batches
 from tidepool.llm.queries import tokenizer_file
 from tidepool.llm.storage import stored
 from tidepool.sources.tables import read_table
@@ -71,6 +72,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``; each is written as Parquet and read again."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"stage-{name.replace(' ', '-')}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, data_dir), f"stage-{name.replace(' ', '-')}")
     return docs

@@ -30,7 +30,7 @@ from tidepool.llm.storage import broadcast_if_few, stored
 from tidepool.llm.words import SPACED, groups, hashed_words, mix, shingle_hashes
 from tidepool.operators.graph import connected_components
 
-POSTINGS_PER_BUCKET = 1_000_000
+POSTINGS_PER_BUCKET = 500_000
 BATCH_BYTES = 8 << 20
 # A shingle that more sets of one batch hold is ranked after all others.
 COMMON = 32

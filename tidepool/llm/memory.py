@@ -1,4 +1,4 @@
-"""Give memory back between tasks.
+"""Keep the memory of Python workers and of the batches sent to them small.
 
 Python workers stay alive beside the executor's JVM and would keep what their last
 task has freed, so that the idle memory of several stages adds up.
@@ -9,8 +9,24 @@ from __future__ import annotations
 import ctypes
 import gc
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send at most ``rows`` rows at once to Python workers; the JVM and the worker both hold a whole batch of texts."""
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
 
 
 def release() -> None:
