@@ -22,6 +22,9 @@ from tidepool.llm.memory import frugal
 from tidepool.llm.pretokens import Cache, cuts, load, named, special, unnamed
 from tidepool.llm.words import groups
 
+# Arrays over a group's text take some fifty times its size.
+TEXTS_AT_ONCE = 250_000
+
 
 def normalized(text: str) -> str:
     """Composed characters in lower case, each on its own (no final sigma)."""
@@ -82,7 +85,7 @@ class ForcedCutEncoder:
 def encoded_texts(batches, own: ForcedCutEncoder):
     """Ids of every text of ``doc_id, text`` batches: one list of ids and arrays for each group of rows."""
     for batch in batches:
-        for first, part in groups(batch.column(1)):
+        for first, part in groups(batch.column(1), TEXTS_AT_ONCE):
             yield batch.column(0).slice(first, len(part)), own.encode([t.decode() for t in part])
 
 
