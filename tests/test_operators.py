@@ -154,3 +154,22 @@ def test_chunked_sliding_sums_equal_whole(spark):
     chunked = sorted(tuple(r) for r in A.sliding_count_window(df, ["k"], ["seq"], 5, 2, "v",
                                                                chunk=F.floor(F.col("seq") / 7)).collect())
     assert whole == chunked
+
+
+def test_time_chunks_follow_the_number_of_rows(spark):
+    from tidepool.operators import analytic
+
+    def rows(n):  # the same 1,000 seconds, one busy key, and one stray time far away
+        r = spark.range(n).select(F.lit("k").alias("k"), F.floor(F.col("id") * 1_000_000 / n).alias("t"), F.col("id").alias("i"))
+        return r.unionByName(spark.createDataFrame([("k", 10 ** 13, n)], r.schema))
+
+    def chunks(df):
+        return df.select(analytic.time_chunk(df, F.col("t"), rows=100)).distinct().count()
+
+    few, many = chunks(rows(1_000)), chunks(rows(10_000))
+    assert 8 <= few <= 13 and 90 <= many <= 115
+    df = rows(1_000)
+    split = analytic.shift(df, ["k"], ["t", "i"], ["i"], chunk=analytic.time_chunk(df, F.col("t"), rows=100))
+    assert sorted(split.collect()) == sorted(analytic.shift(df, ["k"], ["t", "i"], ["i"]).collect())
+    empty = df.where("false")
+    assert analytic.shift(empty, ["k"], ["t"], ["i"], chunk=analytic.time_chunk(empty, F.col("t"))).count() == 0

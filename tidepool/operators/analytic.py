@@ -3,7 +3,7 @@
 Spark evaluates a window function with every row of a partition key in one
 task. A key holding a large share of all rows (a busy sensor or account)
 would then land on a single executor. The ``chunk`` argument splits each key
-into ordered chunks (typically a time bucket): the function runs per
+into ordered chunks (see :func:`time_chunk`): the function runs per
 ``(key, chunk)`` and the few values that cross chunk borders (the previous
 chunk's last row, its running totals, its row count) are computed on a
 one-row-per-chunk table and joined back. With ``chunk=None`` the key is
@@ -24,6 +24,22 @@ def _order(order: list[str | Column]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def chunk_width(df: DataFrame, time: Column, rows: int = 500_000) -> int:
+    """Width of equal time chunks that hold about ``rows`` rows of all keys together.
+
+    More rows in the same time span give more chunks, so the work of a busy key
+    spreads over more tasks. The span is taken between the outer hundredths of the
+    rows, so that a few stray times don't stretch it. Runs one small aggregate.
+    """
+    bounds, n = df.agg(F.percentile_approx(time, [0.01, 0.99]), F.count(time)).first()
+    return max(1, int((bounds[1] - bounds[0]) / 0.98 * rows / n)) if n else 1
+
+
+def time_chunk(df: DataFrame, time: Column, rows: int = 500_000) -> Column:
+    """The chunk of each row of ``df`` by ``time`` (a whole number), for the ``chunk`` arguments below."""
+    return F.floor(time / chunk_width(df, time, rows))
+
+
 def shift(df: DataFrame, keys: list[str], order: list[str | Column], cols: list[str], offset: int = -1,
           chunk: Column | None = None, prefix: str | None = None) -> DataFrame:
     """Add the value of ``cols`` from the previous (``offset=-1``) or next (``+1``) row of the key.
