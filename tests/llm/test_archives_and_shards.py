@@ -88,6 +88,15 @@ def test_only_changed_shards_are_written(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_even_where_old_shards_are_a_hash_of_the_id(spark):
+    docs = spark.range(1_000_000).selectExpr("id as doc_id", "'x' as text", "cast(pmod(xxhash64(id), 32) as int) as shard")
+    folder = scratch_path(spark, "shards")
+    assert set(sharding.reshard(docs, 40, folder).values()) == {folder}
+    totals = [r["count"] for r in spark.read.parquet(folder).groupBy("shard").count().collect()]
+    assert sum(totals) == 1_000_000 and len(totals) == 40
+    assert max(totals) - min(totals) <= 0.002 * sum(totals) / 40, (max(totals) - min(totals)) / (sum(totals) / 40)
+
+
 def test_no_rows_to_shard(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, shard int")
     folders = sharding.reshard(none, 3, scratch_path(spark, "shards"))

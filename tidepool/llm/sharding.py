@@ -123,7 +123,8 @@ def reshard(docs: DataFrame, n_shards: int, folder: str, old_col: str = "shard",
     """
     size = F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("bigint") + ROW_BYTES
     n_old = docs.select(old_col).distinct().count()
-    block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(max(1, BLOCKS // max(1, n_old))))
+    # A seed of its own: old shards are often a plain hash of the id, and would leave few blocks each.
+    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(31)), F.lit(max(1, BLOCKS // max(1, n_old))))
     rows = docs.withColumn("_old", F.col(old_col).cast("int")).withColumn("_block", block.cast("int"))
     sizes = rows.groupBy("_old", "_block").agg(F.sum(size).alias("size")).collect()
     blocks = [Block(r["_old"], r["_block"], r["size"]) for r in sizes]
