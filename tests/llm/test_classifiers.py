@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tidepool.llm import language, quality, queries
 
 
@@ -12,6 +14,17 @@ def test_language_held_out_accuracy(spark, sf001):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.95 * len(rows)
 
 
+def test_long_texts_in_one_language_are_accepted(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null")
+    learned = language.learn(docs.where("doc_id % 2 = 0"))
+    long = docs.where("doc_id % 2 = 1").groupBy("lang").agg(F.array_join(F.collect_list("text"), " ").alias("text"))
+    long = long.selectExpr("posexplode(array(10000, 100000, 300000)) as (doc_id, size)", "lang", "text").selectExpr(
+        "doc_id + 10 * crc32(lang) as doc_id", "lang", "substring(repeat(text, 20), 1, size) as text")
+    rows = language.identify(long, learned).join(long.select("doc_id", "lang"), "doc_id").collect()
+    assert len(rows) == 3 * len(learned)
+    assert all(r.accepted and r.lang_pred == r.lang and r.score > 0.9 for r in rows), rows
+
+
 def test_quality_held_out_accuracy(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     rows = queries.document_quality(spark, sf001).join(labels, "doc_id").where("held_out").collect()

@@ -14,6 +14,7 @@ from tidepool.llm.memory import frugal
 
 UNKNOWN = "und"
 LEVEL = 6
+SEGMENT_BYTES = 4000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -22,6 +23,12 @@ def letters(text: str) -> str:
     return _NO_LETTERS.sub(" ", text.lower()).strip()
 
 
+def _segments(raw: bytes) -> list[bytes]:
+    """The bytes in the fewest parts of equal length, but for the last, that hold ``SEGMENT_BYTES`` at most."""
+    size = -(-len(raw) // -(-len(raw) // SEGMENT_BYTES))
+    return [raw[i:i + size] for i in range(0, len(raw), size)]
+
+
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           excerpts: int = 200, excerpt_chars: int = 1000, dictionary_bytes: int = 100_000) -> dict[str, bytes]:
     """One dictionary per language of the labelled rows, the most frequent language first.
@@ -40,8 +47,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
              text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, accepted`` for every whole text.
 
-    ``score`` weighs the best language's size against the others'; where it is
-    below ``margin`` the sizes are too close and the prediction is not accepted.
+    Texts are compressed in short segments, as a dictionary helps only with the
+    first part of a long one. ``score`` weighs the best language's mean size of a
+    segment against the others'; where it is below ``margin`` the sizes are too
+    close and the prediction is not accepted.
     Null texts and texts without a letter are ``und`` with score 0, as is every
     text when no language was learned. Ties go to the more frequent language.
     """
@@ -55,8 +64,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                raw = text.encode()
-                sizes = {lang: len(c.compress(raw)) for lang, c in own.items()}
+                parts = _segments(text.encode())
+                sizes = {lang: sum(len(c.compress(p)) for p in parts) / len(parts) for lang, c in own.items()}
                 best = min(sizes, key=sizes.get)
                 unit = 2 + 0.02 * sizes[best]
                 langs.append(best)
