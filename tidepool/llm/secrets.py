@@ -36,8 +36,18 @@ BASE_RULES = (
     # Longer than any run that is dropped: the runs are maximal, so no shorter one hides a longer.
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# What stands between the lines of a key: blanks, line ends, also written as \\n, and marks of quotes and comments.
+_BREAK = r"""(?:\\+[nrt]|[\x20\t\r\n"'`>#*|,+])*+"""
+# A key reaches to its END line. Where that is missing, it reaches over its header fields and over what follows in
+# long runs, padded runs or whole lines of base64. Possessive repeats don't recurse, however long the key is.
+_KEY_BODY = (
+    r"(?:(?:[^-]+|-(?!----))*+-{5,}END [A-Z ]*PRIVATE KEY-*"
+    r"|(?:" + _BREAK + r"(?:Proc-Type|DEK-Info):\x20*[^\x20\t\r\n\\]+)*+"
+    r"(?:" + _BREAK + r"(?:[A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/]++=++(?![A-Za-z0-9]))"
+    r"""|(?:\\+[rt]|[\x20\t"',+])*+(?:[\r\n]|\\+n)""" + _BREAK +
+    r"""[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\"'`]|(?![\s\S]))))*+)""")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abps]-[A-Za-z0-9-]{10,}"),
 )
