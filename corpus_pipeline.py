@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"), n_words=10)
+    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"), n_words=10, short_items=False)
     return _without(docs, found.where("contaminated"))
 
 

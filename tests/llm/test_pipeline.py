@@ -27,6 +27,14 @@ def test_stages_on_documents(spark, sf001):
     assert ids[2] == ids[3] == ids[4] and len(ids[-1]) > 500
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    ten = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "yes"), (2, ten), (3, "a b c d e f g h i")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes, of course"), (2, f"count {ten} yes"), (3, "a b c d e f g h i j"), (4, None)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4}
+
+
 def test_no_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:

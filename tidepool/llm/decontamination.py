@@ -178,14 +178,18 @@ def find(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
 
 
 def contamination(docs: DataFrame, items: DataFrame, n_words: int = 10, id_col: str = "doc_id",
-                  item_col: str = "item_id") -> DataFrame:
+                  item_col: str = "item_id", short_items: bool = True) -> DataFrame:
     """Per document, the words that lie inside any ``n_words``-word run of an item.
 
+    Items of fewer words count as a whole, or not at all without ``short_items``.
     Returns ``doc_id, n_words, n_hit, n_items, item_ids (sorted as strings),
     contaminated``, one row per input row; documents without words have zeros.
     """
     index = build_index(docs, id_col)
-    spans = stored(find(index, phrases(items, n_words, item_col)), "benchmark-spans")
+    wanted = phrases(items, n_words, item_col)
+    if not short_items:
+        wanted = wanted.where(F.octet_length("terms") == 8 * n_words)
+    spans = stored(find(index, wanted), "benchmark-spans")
     key = ["segment", "doc_pos"]
     before = Window.partitionBy(*key).orderBy("start_word", "end_word").rowsBetween(Window.unboundedPreceding, -1)
     covered = spans.withColumn("reached", F.coalesce(F.max("end_word").over(before), F.lit(0)))
