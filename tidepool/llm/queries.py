@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, decontamination, jaccard, language, quality, secrets, sharding, token_files, warc
+from tidepool.llm import (bpe, decontamination, jaccard, language, manifest, mixing, quality, secrets, sharding, token_alignment, token_files,
+                          warc)
 from tidepool.llm.compression import held_out
 from tidepool.session import scratch_path
 from tidepool.sources.tables import read_table
@@ -89,3 +90,25 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + sharding.ROW_BYTES).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of two vocabularies end together in every document, and how common the linked pairs are."""
+    return token_alignment.aligned_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                                             tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof of membership, checked against a copy of the table in which half of the texts lost their line breaks."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    text = F.when(held_out("doc_id", 2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest.manifest(docs, fields, claimed=manifest.leaf_digest([*fields[:-1], text]))
+    found = proven.withColumn("folded_root", manifest.folded(F.col("claimed"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    return mixing.mixed_words(read_table(spark, data_dir, "documents", ["doc_id", "source", "text"]))
