@@ -2,7 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+
+from tidepool.llm import decontamination
 from tidepool.llm.decontamination import build_index, contamination, find, phrases
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -55,3 +59,20 @@ def test_no_rows(spark):
     assert contamination(docs, items).collect() == []
     one = spark.createDataFrame([(1, "a b", 0)], "doc_id bigint, text string, segment int")
     assert [(r.n_words, r.n_hit) for r in contamination(one, items).collect()] == [(2, 0)]
+
+
+def test_repeated_words_take_little_memory():
+    """An item and a document of one repeated word: a place for every word, tested in blocks."""
+    term = np.array([5], np.uint64)
+    tracemalloc.start()
+    row, start = decontamination._lookup(term, np.array([40_000]), np.arange(40_000, dtype=np.uint32), np.full((50, 10), term), 0)
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    assert len(row) == 50 * (40_000 - 9) and start.max() == 39_990
+
+
+def test_repeated_words(spark):
+    docs = spark.createDataFrame([(1, "la " * 5000 + "end"), (2, "la la la")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, "la " * 800), (8, "la la la end")], "item_id bigint, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in decontamination.contamination(docs, items).collect()}
+    assert found == {1: (5001, 5001, ["7", "8"]), 2: (3, 0, [])}

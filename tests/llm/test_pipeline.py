@@ -40,3 +40,13 @@ def test_no_documents(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, sf001), "stage")
         assert docs.count() == 0
+
+
+def test_texts_under_one_id_are_judged_apart(spark, tmp_path):
+    words = [" ".join(f"{name}{i}" for i in range(40)) for name in ("leak", "own", "other")]
+    spark.createDataFrame([(1, words[0])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(5, words[0]), (5, words[1]), (3, words[1]), (5, words[2]), (5, words[2])], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == [(3, words[1]), (5, words[0]), (5, words[2])]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, kept, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == [(3, words[1]), (5, words[2])]

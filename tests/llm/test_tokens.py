@@ -37,6 +37,24 @@ def test_forced_cuts_keep_ids(spark):
     assert decoded == {i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in enumerate(wanted)}
 
 
+@pytest.mark.parametrize("file, encoder", [("word_bpe_49k.json", bpe.ForcedCutEncoder), ("byte_bpe_50k.json", token_files.ByteLevelEncoder)])
+def test_every_character(file, encoder):
+    """In groups of characters and beside letters, digits and signs."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    chars = [chr(i) for i in [*range(0xD800), *range(0xE000, 0x32400), *range(0xE0000, 0xE0200)]]
+    texts = ["".join(f"a{c}1{c} {c}." for c in chars[i:i + 50]) for i in range(0, len(chars), 50)]
+    wanted = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    for text, ids, want in zip(texts, encoder(path).encode(texts), wanted):
+        assert ids.tolist() == want.ids, ascii(text)
+
+
+def test_special_tokens_are_split_off():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["<|endoftext|>", "one<|endoftext|><|startoftext|> Two's", "<|endoftext|", "x <|ENDOFTEXT|>y", "a<|startoftext|>"]
+    wanted = [t.ids for t in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in bpe.ForcedCutEncoder(path).encode(texts)] == wanted
+
+
 def test_some_words_are_cut():
     own = bpe.ForcedCutEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     data, starts, ends, last, bounds = own.fragments(["zxqj the", ""])

@@ -9,6 +9,7 @@ the vocabulary's end-of-word mark.
 
 from __future__ import annotations
 
+import functools
 import json
 import unicodedata
 
@@ -19,17 +20,23 @@ from pyspark.sql import functions as F
 from tokenizers import models
 
 from tidepool.llm.memory import frugal
-from tidepool.llm.pretokens import Cache, cuts, load, named, special, unnamed
+from tidepool.llm.pretokens import Cache, SpecialTokens, cuts, load, named, newer_characters, unnamed
 from tidepool.llm.words import groups
 
 # Arrays over a group's text take some fifty times its size.
 TEXTS_AT_ONCE = 250_000
 
 
-def normalized(text: str) -> str:
-    """Composed characters in lower case, each on its own (no final sigma)."""
+def normalized(text: str, normalizer) -> str:
+    """Composed characters in lower case, each on its own (no final sigma).
+
+    Python does it faster than the tokenizer's own ``normalizer``, which is asked only
+    about characters that are newer than Python's tables.
+    """
     if text.isascii():
         return text.lower()
+    if newer_characters().search(text):
+        return normalizer.normalize_str(text)
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
@@ -38,15 +45,17 @@ class ForcedCutEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load(path)
-        self.special = special(self.tokenizer)
+        self.special = SpecialTokens(self.tokenizer)
+        self.normalizer = self.tokenizer.normalizer
         model = json.loads(self.tokenizer.to_str())["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         inner = models.BPE(vocab=model["vocab"], merges=[tuple(m) for m in model["merges"]])
         self.models = [inner, self.tokenizer.model]
-        self.joined = np.zeros((256, 256), bool)
+        self.joined, pairs = np.zeros((256, 256), bool), set()
         for token in model["vocab"]:
             raw = unnamed(token.removesuffix(self.suffix) if self.suffix else token)
-            self.joined[list(raw[:-1]), list(raw[1:])] = True
+            pairs.update(zip(raw, raw[1:]))
+        self.joined[tuple(np.array(list(pairs)).T)] = True
         self.cache = Cache(self._encode)
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.tokens = np.array([(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)], object)
@@ -67,21 +76,25 @@ class ForcedCutEncoder:
         return data, starts, ends, last[ends], np.searchsorted(starts, np.append(begin, len(data))[bounds])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        plain = [normalized(t) for t in texts]
-        data, starts, ends, last, bounds = self.fragments(plain)
+        return self.special.encode_around(texts, self._encode_plain)
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        data, starts, ends, last, bounds = self.fragments([normalized(t, self.normalizer) for t in texts])
         ids, size = self.cache.look_up(data, starts, ends, last)
         at = np.concatenate([[0], np.cumsum(size)])[bounds]
-        out = [ids[a:b] for a, b in zip(at[:-1], at[1:])]
-        for i, text in enumerate(texts):
-            if self.special.search(text):
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return out
+        return [ids[a:b] for a, b in zip(at[:-1], at[1:])]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' own spelling with blanks between them, for vocabularies without a decoder."""
         return b" ".join(self.tokens[ids])
 
 
+@functools.lru_cache(maxsize=1)
+def forced_cut_encoder(path: str) -> ForcedCutEncoder:
+    """The encoder of a file with the words it knows, kept by each Python worker from task to task."""
+    return ForcedCutEncoder(path)
+
+
 def encoded_texts(batches, own: ForcedCutEncoder):
     """Ids of every text of ``doc_id, text`` batches: one list of ids and arrays for each group of rows."""
     for batch in batches:
@@ -96,7 +109,7 @@ def _rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` for every whole text; null and empty texts have no ids."""
     def run(batches):
-        for ids, arrays in encoded_texts(batches, ForcedCutEncoder(path)):
+        for ids, arrays in encoded_texts(batches, forced_cut_encoder(path)):
             flat = np.concatenate(arrays).astype(np.int32)
             offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "ids"])
@@ -106,7 +119,7 @@ def encode(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id, text`` from rows of ``doc_id, ids``, every special token spelled out."""
     def run(batches):
-        own = ForcedCutEncoder(path)
+        own = forced_cut_encoder(path)
         for batch in batches:
             texts = [own.decode(np.array(x or [], np.int64)).decode() for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
@@ -121,7 +134,7 @@ def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_
     from hashlib import sha256
 
     def run(batches):
-        own = ForcedCutEncoder(path)
+        own = forced_cut_encoder(path)
         for ids, arrays in encoded_texts(batches, own):
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(a) for a in arrays], pa.int64()),

@@ -24,6 +24,7 @@ from tidepool.llm.words import ALNUM, groups, hashed_words, text_bytes
 # Unused positions between documents: no match within this distance crosses one.
 GAP = 4096
 PHRASES_AT_ONCE = 100_000
+HITS_AT_ONCE = 250_000
 
 INDEX_SCHEMA = ("segment bigint, doc_ids array<bigint>, n_words array<bigint>, terms binary, "
                 "counts binary, positions binary")
@@ -62,7 +63,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def phrases(items: DataFrame, n_words: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """Every run of ``n_words`` words of each item; an item of fewer words, but not none, is one phrase."""
+    """Every distinct run of ``n_words`` words of each item; an item of fewer words, but not none, is one phrase."""
     if n_words >= GAP:
         raise ValueError(f"phrases must be shorter than {GAP} words")
 
@@ -75,8 +76,9 @@ def phrases(items: DataFrame, n_words: int, id_col: str = "item_id", text_col: s
                 size = min(n_words, hi - lo)
                 if size:
                     runs = np.lib.stride_tricks.sliding_window_view(hashes[lo:hi], size)
-                    out.extend(run.tobytes() for run in runs)
-                    out_ids.extend([item] * len(runs))
+                    distinct = {run.tobytes() for run in runs}
+                    out.extend(distinct)
+                    out_ids.extend([item] * len(distinct))
             yield pa.RecordBatch.from_arrays([pa.array(out_ids, pa.int64()), pa.array(out, pa.binary())],
                                              names=["item_id", "terms"])
 
@@ -86,23 +88,30 @@ def phrases(items: DataFrame, n_words: int, id_col: str = "item_id", text_col: s
 
 def _lookup(terms, counts, positions, wanted: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``wanted`` (phrases x words) with the position of each occurrence's first word."""
-    none = np.empty(0, np.int64)
-    if not len(terms):
-        return none, none
-    at = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
-    rows = np.flatnonzero((terms[at] == wanted).all(axis=1))
-    if not len(rows):
-        return none, none
-    at = at[rows]
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    at = np.minimum(np.searchsorted(terms, wanted), max(0, len(terms) - 1))
+    rows = np.flatnonzero((terms[at] == wanted).all(axis=1)) if len(terms) else found[0][0]
+    if len(rows):
+        keys = (np.repeat(np.arange(len(terms)), counts) << 32) | positions.astype(np.int64)
+        ends, hits = np.cumsum(counts), np.cumsum(counts[at[rows]].min(axis=1))
+        while len(rows):
+            # Phrases of frequent words only have many places to test, so few of them are taken at once.
+            n = max(1, int(np.searchsorted(hits, HITS_AT_ONCE, "right")))
+            hit, start = _places(keys, ends, counts, at[rows[:n]], slop)
+            found.append((rows[hit], start))
+            rows, hits = rows[n:], hits[n:] - hits[n - 1]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _places(keys, ends, counts, at: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of known terms occur, from each one's rarest term on."""
     rare_first = np.argsort(counts[at], axis=1, kind="stable")
-    ends = np.cumsum(counts)
     rarest = np.take_along_axis(at, rare_first[:, :1], 1)[:, 0]
     n = counts[rarest]
-    hit = np.repeat(np.arange(len(rows)), n)
+    hit = np.repeat(np.arange(len(at)), n)
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    start = positions[np.repeat(ends[rarest] - n, n) + within].astype(np.int64) - np.repeat(rare_first[:, 0], n)
-    keys = (np.repeat(np.arange(len(terms)), counts) << 32) | positions.astype(np.int64)
-    for k in range(1, wanted.shape[1]):
+    start = (keys[np.repeat(ends[rarest] - n, n) + within] & 0xFFFFFFFF) - np.repeat(rare_first[:, 0], n)
+    for k in range(1, at.shape[1]):
         keep = start >= 0
         hit, start = hit[keep], start[keep]
         offset = rare_first[hit, k]
@@ -110,7 +119,7 @@ def _lookup(terms, counts, positions, wanted: np.ndarray, slop: int) -> tuple[np
         found = np.minimum(np.searchsorted(keys, key - slop), len(keys) - 1)
         keep = (keys[found] >= key - slop) & (keys[found] <= key + slop)
         hit, start = hit[keep], start[keep]
-    return rows[hit], start
+    return hit, start
 
 
 def _search(items: np.ndarray, by_length: dict[int, tuple[np.ndarray, np.ndarray]], slop: int):

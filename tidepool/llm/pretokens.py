@@ -3,8 +3,8 @@
 Byte-pair encoders first cut a text into words by a pattern and then merge bytes
 within each word only. Here the cuts of all texts of a group are found on whole
 arrays, and a word seen before takes its ids from a cache. The ids equal those
-that the library returns for the whole text. Texts that hold one of the
-vocabulary's special tokens are left to the library itself.
+that the library returns for the whole text. The vocabulary's special tokens keep
+their own ids; the text between them is encoded piece by piece.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 import unicodedata
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from tidepool.llm.words import span_hashes
 
@@ -26,14 +26,41 @@ SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
+def _categories() -> np.ndarray:
+    """The general category of every code point by Python's tables; ``Cn`` are those it doesn't know."""
+    return np.array([unicodedata.category(chr(i)) for i in range(0x110000)], "U2")
+
+
+@functools.cache
+def _newer() -> np.ndarray:
+    """Code points unknown to Python that a newer Unicode version may have filled. Planes 4 to 13 are empty."""
+    unknown = np.flatnonzero(_categories() == "Cn")
+    return unknown[(unknown < 0x40000) | (unknown >= 0xE0000)]
+
+
 @functools.cache
 def _classes() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)), np.uint8, 0x110000)
+    table = np.zeros(0x110000, np.uint8)
+    newer = _newer()
+    text = "".join(map(chr, newer))
+    for name, kind in {"L": LETTER, "N": NUMBER}.items():
+        table[np.char.startswith(_categories(), name)] = kind
+        # The tokenizers library has tables of its own; ask it about newer characters.
+        for _, (first, last) in pre_tokenizers.Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(text):
+            table[newer[first:last]] = kind
     table[SPACES] = SPACE
     return table
 
 
+@functools.cache
+def newer_characters() -> re.Pattern:
+    """Matches a character that Python's own tables don't know."""
+    newer = _newer()
+    first = newer[np.diff(newer, prepend=-2) > 1]
+    last = newer[np.diff(newer, append=0x110001) > 1]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(first, last)) + "]")
+
+
 def load(path: str) -> Tokenizer:
     """A tokenizer file without truncation and padding, single-threaded as Spark runs the tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,10 +70,19 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
-def special(tokenizer: Tokenizer) -> re.Pattern:
-    """Matches the vocabulary's special tokens."""
-    found = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-    return re.compile("|".join(found) or r"(?!)")
+class SpecialTokens:
+    """The vocabulary's special tokens, which the library finds in the raw text before anything else."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.ids = {t.content: np.array([i], np.uint32) for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.pattern = re.compile("(" + ("|".join(map(re.escape, self.ids)) or "(?!)") + ")")
+
+    def encode_around(self, texts: list[str], encode) -> list[np.ndarray]:
+        """Ids of all texts, where ``encode`` sees only the text between special tokens."""
+        parts = [self.pattern.split(t) for t in texts]
+        found = iter(encode([plain for part in parts for plain in part[::2]]))
+        return [next(found) if len(part) == 1 else
+                np.concatenate([self.ids[p] if i % 2 else next(found) for i, p in enumerate(part)]) for part in parts]
 
 
 def cuts(texts: list[str], attach_space: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,10 +141,14 @@ def named(raw: bytes) -> str:
     return raw.decode("latin-1").translate(_byte_names())
 
 
+@functools.cache
+def _named_bytes() -> dict[str, int]:
+    return {name: b for b, name in _byte_names().items()}
+
+
 def unnamed(token: str) -> bytes:
     """The bytes behind a token of a byte-level vocabulary."""
-    back = {name: b for b, name in _byte_names().items()}
-    return bytes(back[c] for c in token)
+    return bytes(map(_named_bytes().__getitem__, token))
 
 
 class Cache:

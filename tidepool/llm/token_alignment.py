@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tidepool.llm.memory import frugal, small_batches
 from tidepool.llm.pretokens import Cache, cuts, unnamed
 from tidepool.llm.storage import stored
-from tidepool.llm.token_files import ByteLevelEncoder
+from tidepool.llm.token_files import ByteLevelEncoder, byte_level_encoder
 from tidepool.llm.words import groups
 
 TEXTS_AT_ONCE = 250_000
@@ -75,7 +75,7 @@ class PieceEncoder:
 @functools.lru_cache(maxsize=1)
 def _encoders(a_path: str, b_path: str) -> tuple[ByteLevelEncoder, np.ndarray, PieceEncoder]:
     """Both encoders and the byte length of each A token, loaded once per Python worker."""
-    a = ByteLevelEncoder(a_path)
+    a = byte_level_encoder(a_path)
     names = {i: token for token, i in a.tokenizer.get_vocab(with_added_tokens=False).items()}
     return a, np.array([len(unnamed(names[i])) if i in names else 0 for i in range(max(names) + 1)], np.int64), PieceEncoder(b_path)
 

@@ -9,6 +9,7 @@ touches no token page at all.
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.memory import frugal
-from tidepool.llm.pretokens import Cache, cuts, load, named, special
+from tidepool.llm.pretokens import Cache, SpecialTokens, cuts, load, named
 from tidepool.llm.words import groups
 
 WRITER = {
@@ -37,18 +38,23 @@ class ByteLevelEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load(path)
-        self.special = special(self.tokenizer)
+        self.special = SpecialTokens(self.tokenizer)
         self.cache = Cache(lambda words, _: [[t.id for t in self.tokenizer.model.tokenize(named(w))] for w in words])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return self.special.encode_around(texts, self._encode_plain)
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         data, begin, stop, bounds = cuts(texts, attach_space=True)
         ids, size = self.cache.look_up(data, begin, stop)
         at = np.concatenate([[0], np.cumsum(size)])[bounds]
-        out = [ids[a:b] for a, b in zip(at[:-1], at[1:])]
-        for i, text in enumerate(texts):
-            if self.special.search(text):
-                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return out
+        return [ids[a:b] for a, b in zip(at[:-1], at[1:])]
+
+
+@functools.lru_cache(maxsize=1)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The encoder of a file with the words it knows, kept by each Python worker from task to task."""
+    return ByteLevelEncoder(path)
 
 
 def write_tokens(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id",
@@ -59,7 +65,7 @@ def write_tokens(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = 0
     ascending document id, rows without an id first.
     """
     def run(batches):
-        own = ByteLevelEncoder(tokenizer_path)
+        own = byte_level_encoder(tokenizer_path)
         for batch in batches:
             for first, part in groups(batch.column(1)):
                 arrays = own.encode([t.decode() for t in part])

@@ -58,7 +58,7 @@ def _byte_values() -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans ``data[start:end]``; equal bytes hash alike wherever they stand."""
-    up, down = _powers(max(20, len(data).bit_length()))
+    up, down = _powers(max(18, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
@@ -79,8 +79,23 @@ def groups(column: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, lis
         first = last
 
 
-def hashed_words(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts in a row, and the ``len(texts) + 1`` bounds of each text's words."""
+def hashed_words(texts: list[bytes], table: np.ndarray, at_once: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts in a row, and the ``len(texts) + 1`` bounds of each text's words.
+
+    Hashing takes some forty bytes per byte of text, so about ``at_once`` bytes are hashed at
+    once, and a longer text alone.
+    """
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    if len(texts) > 1 and ends[-1] > at_once:
+        first, hashes, sizes = 0, [], [[0]]
+        while first < len(texts):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + at_once, "right")))
+            part, bounds = hashed_words(texts[first:last], table, at_once=int(ends[-1]))
+            hashes.append(part)
+            sizes.append(np.diff(bounds))
+            first = last
+        return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
     data = table[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     inside = np.zeros(len(data) + 1, np.int8)
     inside[1:] = data != 0
