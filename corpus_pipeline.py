@@ -19,10 +19,15 @@ from tidepool.sources.tables import read_table
 LEAST_QUALITY = 0.5
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``; those without an id stay."""
-    ids = stored(ids.select(F.col("doc_id").alias("_dropped_id")), "dropped-documents")
-    return docs.join(ids, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Documents are told apart by id and text together, since an id may stand at several texts."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents with a key that is not in ``keys``."""
+    dropped = stored(keys.toDF("_dropped"), "dropped-documents")
+    return docs.join(dropped, F.col("_key") == F.col("_dropped"), "left_anti").drop("_key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,16 +38,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each group that shares 80 percent of its five-word shingles."""
-    groups = jaccard.similarity_groups(docs, percent=80, shingle_words=5)
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    docs = _with_key(docs)
+    groups = jaccard.similarity_groups(docs, percent=80, shingle_words=5, id_col="_key").where("n_shingles > 0")
+    members = groups.select(F.col("doc_id").alias("_key"), "component_id").join(docs.select("_key", "doc_id"), "_key")
+    members = stored(members.distinct(), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key")).alias("first"))
+    dropped = members.join(first, "component_id").where("_key != first._key").select("_key")
+    repeated = docs.groupBy("_key").count().where("count > 1").limit(1).count()
+    kept = _without(docs, dropped)
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"), n_words=10, short_items=False)
-    return _without(docs, found.where("contaminated"))
+    docs = _with_key(docs)
+    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"), n_words=10, id_col="_key", short_items=False)
+    return _without(docs, found.where("contaminated").select("doc_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
