@@ -10,14 +10,12 @@ the vocabulary's end-of-word mark.
 from __future__ import annotations
 
 import functools
-import json
 import unicodedata
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import models
 
 from tidepool.llm.memory import frugal
 from tidepool.llm.pretokens import Cache, SpecialTokens, cuts, load, named, newer_characters, unnamed
@@ -47,13 +45,13 @@ class ForcedCutEncoder:
         self.tokenizer = load(path)
         self.special = SpecialTokens(self.tokenizer)
         self.normalizer = self.tokenizer.normalizer
-        model = json.loads(self.tokenizer.to_str())["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
-        inner = models.BPE(vocab=model["vocab"], merges=[tuple(m) for m in model["merges"]])
+        self.suffix = self.tokenizer.model.end_of_word_suffix or ""
+        inner = load(path).model
+        inner.end_of_word_suffix = None
         self.models = [inner, self.tokenizer.model]
         self.joined, pairs = np.zeros((256, 256), bool), set()
-        for token in model["vocab"]:
-            raw = unnamed(token.removesuffix(self.suffix) if self.suffix else token)
+        for token in self.tokenizer.get_vocab(with_added_tokens=False):
+            raw = unnamed(token.removesuffix(self.suffix))
             pairs.update(zip(raw, raw[1:]))
         self.joined[tuple(np.array(list(pairs)).T)] = True
         self.cache = Cache(self._encode)

@@ -26,28 +26,33 @@ SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
-def _categories() -> np.ndarray:
-    """The general category of every code point by Python's tables; ``Cn`` are those it doesn't know."""
-    return np.array([unicodedata.category(chr(i)) for i in range(0x110000)], "U2")
+UNKNOWN = 5
 
 
 @functools.cache
+def _python_classes() -> np.ndarray:
+    """The class of every code point by Python's tables; ``UNKNOWN`` are those it has no entry for."""
+    kinds = {"L": LETTER, "N": NUMBER, "Cn": UNKNOWN}
+    names = (unicodedata.category(chr(i)) for i in range(0x110000))
+    return np.fromiter((kinds.get(name, kinds.get(name[0], OTHER)) for name in names), np.uint8, 0x110000)
+
+
 def _newer() -> np.ndarray:
     """Code points unknown to Python that a newer Unicode version may have filled. Planes 4 to 13 are empty."""
-    unknown = np.flatnonzero(_categories() == "Cn")
+    unknown = np.flatnonzero(_python_classes() == UNKNOWN)
     return unknown[(unknown < 0x40000) | (unknown >= 0xE0000)]
 
 
 @functools.cache
 def _classes() -> np.ndarray:
-    table = np.zeros(0x110000, np.uint8)
-    newer = _newer()
-    text = "".join(map(chr, newer))
-    for name, kind in {"L": LETTER, "N": NUMBER}.items():
-        table[np.char.startswith(_categories(), name)] = kind
-        # The tokenizers library has tables of its own; ask it about newer characters.
-        for _, (first, last) in pre_tokenizers.Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True).pre_tokenize_str(text):
-            table[newer[first:last]] = kind
+    table = np.where(_python_classes() == UNKNOWN, np.uint8(OTHER), _python_classes())
+    # The tokenizers library has tables of its own; ask it about newer characters.
+    for newer in np.array_split(_newer(), 50):
+        text = "".join(map(chr, newer))
+        for name, kind in {"L": LETTER, "N": NUMBER}.items():
+            runs = pre_tokenizers.Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True)
+            for _, (first, last) in runs.pre_tokenize_str(text):
+                table[newer[first:last]] = kind
     table[SPACES] = SPACE
     return table
 
