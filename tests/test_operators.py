@@ -1,13 +1,16 @@
 """Generic operators on small hand-built inputs."""
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import aggregates as AG
 from tidepool.operators import analytic as A
 from tidepool.operators import joins as J
 from tidepool.operators import relational as R
+from tidepool.operators import windows
 from tidepool.operators.windows import pane_slide, pane_slide_long, tumble
 
 
@@ -173,3 +176,22 @@ def test_time_chunks_follow_the_number_of_rows(spark):
     assert sorted(split.collect()) == sorted(analytic.shift(df, ["k"], ["t", "i"], ["i"]).collect())
     empty = df.where("false")
     assert analytic.shift(empty, ["k"], ["t"], ["i"], chunk=analytic.time_chunk(empty, F.col("t"))).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 7, 50, 10_000])
+def test_sessions_merge_across_chunks(spark, width):
+    """Sessions that lie in one chunk, cross a border or span many chunks equal those of a plain scan."""
+    rng = random.Random(width)
+    rows = [(k, rng.randrange(0, 600) if k != "busy" else 2 * i, rng.choice([None, 1.0, 2.5])) for k in ("busy", "a", None) for i in range(90)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    got = windows.sessions(df, ["k"], "t", 5, {"n": ("count", "t"), "s": ("sum", "v"), "top": ("max", "v")}, F.floor(F.col("t") / width))
+    want = []
+    for key in ("busy", "a", None):
+        group = []
+        for t, v in sorted(((t, v) for k, t, v in rows if k == key), key=lambda x: x[0]) + [(10 ** 9, None)]:
+            if group and t - group[-1][0] > 5:
+                values = [v for _, v in group if v is not None]
+                want.append((key, group[0][0], group[-1][0], len(group), sum(values) if values else None, max(values, default=None)))
+                group = []
+            group.append((t, v))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))

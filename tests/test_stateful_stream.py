@@ -46,3 +46,22 @@ def test_stream_rule_alerts_equal_batch(spark, sf001):
     want = sorted((r.reading_id, round(r.diff, 9), r.threshold) for r in sensors.rule_alerts(
         read_table(spark, sf001, "sensor_readings"), read_table(spark, sf001, "threshold_rules")).collect())
     assert got == want and got
+
+
+def test_state_of_silent_sensors_expires(spark, tmp_path):
+    """A sensor silent for over a minute starts afresh, and its state is gone until then."""
+    schema = "reading_id long, sensor_id string, reading_ms long, temperature double"
+    batches = [[(1, "a", 1_000, 50.0), (2, "b", 1_000, 50.0), (3, "a", 2_000, 50.5)], [(4, "b", 50_000, 51.0)], [(5, "b", 90_000, 51.5)],
+               [(6, "b", 100_000, None), (7, "a", 110_000, 50.6)], [(8, "a", 120_000, 51.0), (9, "b", 190_000, 51.6)]]
+    held = []
+    for n, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/readings")
+        alerts = jump_alerts_stream(spark.readStream.schema(schema).parquet(f"{tmp_path}/readings"), idle_ms=60_000, delay="1 second")
+        alerts.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(
+            f"{tmp_path}/alerts").awaitTermination()
+        state = spark.read.format("statestore").option("stateVarName", "prev").load(f"{tmp_path}/checkpoint")
+        held.append({r.key.sensor_id for r in state.select("key").collect()})
+    assert held[:3] == [{"a", "b"}, {"a", "b"}, {"b"}]
+    got = sorted((r.reading_id, r["diff"]) for r in spark.read.parquet(f"{tmp_path}/alerts").collect())
+    want = sensors.jump_alerts(spark.createDataFrame(sum(batches, []), schema), idle_ms=60_000).collect()
+    assert got == sorted((r.reading_id, r["diff"]) for r in want) and (7, 50.6) in got

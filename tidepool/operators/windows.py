@@ -69,6 +69,36 @@ def sessionize(df: DataFrame, keys: list[str], ts_col: str, gap: str, aggs: list
     return _flatten_window(df.groupBy(F.session_window(ts_col, gap).alias("window"), *keys).agg(*aggs))
 
 
+_PARTIAL = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}
+_WHOLE = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.sum}
+
+
+def sessions(df: DataFrame, keys: list[str], time: str, gap: float, aggs: dict[str, tuple[str, str]], chunk: Column) -> DataFrame:
+    """Sessions of rows at most ``gap`` apart in ``time`` (a number): ``first_time``, ``last_time`` and ``aggs``.
+
+    ``chunk`` ascends with time (see ``analytic.time_chunk``) and splits the rows of a
+    busy key. Each chunk finds its own sessions; only its first and last one can go on in
+    another chunk, so just these two are put in order over the whole key and merged.
+    ``aggs`` is ``{out: (fn, col)}`` with fn in sum/min/max/count.
+    """
+    within = Window.partitionBy(*keys, "_chunk").orderBy(time)
+    rows = df.withColumn("_chunk", chunk).withColumn("_new", (F.col(time) - F.lag(time).over(within) > gap).cast("long"))
+    rows = rows.withColumn("_no", F.coalesce(F.sum("_new").over(within), F.lit(0)))
+    parts = rows.groupBy(*keys, "_chunk", "_no").agg(
+        F.min(time).alias("first_time"), F.max(time).alias("last_time"), *[_PARTIAL[fn](c).alias(n) for n, (fn, c) in aggs.items()])
+    parts = parts.withColumn("_last_no", F.max("_no").over(Window.partitionBy(*keys, "_chunk")))
+    at_edge = (F.col("_no") == 0) | (F.col("_no") == F.col("_last_no"))
+    names = [*keys, "first_time", "last_time", *aggs]
+
+    ordered = Window.partitionBy(*keys).orderBy("first_time")
+    edges = parts.where(at_edge).withColumn("_new", (F.col("first_time") - F.lag("last_time").over(ordered) > gap).cast("long"))
+    edges = edges.withColumn("_no", F.coalesce(F.sum("_new").over(ordered), F.lit(0)))
+    merged = edges.groupBy(*keys, "_no").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+        *[_WHOLE[fn](n).alias(n) for n, (fn, _) in aggs.items()])
+    return parts.where(~at_edge).select(*names).unionByName(merged.select(*names))
+
+
 def pane_slide(df: DataFrame, keys: list[str], ts_s_col: str, size_s: int, step_s: int,
                pane_aggs: dict[str, Column], merge: dict[str, Callable[[Column], Column]],
                finals: dict[str, Column] | None = None) -> DataFrame:

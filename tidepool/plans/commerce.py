@@ -262,17 +262,17 @@ WINDOW_S = 600
 STEP_S = 60
 
 
-def _latest_key() -> Column:
+def latest_key() -> Column:
     return F.struct(F.col("ts"), *[(-F.col(c)).alias(c) for c in SEQ], F.col("sales_number"))
 
 
-def _earliest_key() -> Column:
+def earliest_key() -> Column:
     return F.struct(F.col("ts"), *[F.col(c) for c in SEQ], F.col("sales_number"))
 
 
 def _listing_windows(goods: DataFrame, size_s: int, step_s: int, with_price: bool = False) -> DataFrame:
     keys = ["platform_id", *G]
-    pane_aggs = {"latest": F.max(_latest_key()), "earliest": F.min(_earliest_key()), "low": F.min("min_price")}
+    pane_aggs = {"latest": F.max(latest_key()), "earliest": F.min(earliest_key()), "low": F.min("min_price")}
     merge = {"latest": F.max, "earliest": F.min, "low": F.min}
     if with_price:
         pane_aggs.update({"seckill": F.max("seckill_min_price"), "remark": F.max("promote_remark"),
@@ -379,7 +379,7 @@ def product_profile(goods: DataFrame, size_s: int = 3600, step_s: int = 300) ->
                      "price", "min_price", "coupon", "promote_remark", "images")
     pos_price = F.when(F.col("min_price") > 0, F.col("min_price"))
     w = pane_slide(goods, keys, "ts", size_s, step_s,
-                   {"latest": F.max(attrs), "earliest": F.min(_earliest_key()), "low": F.min(pos_price)},
+                   {"latest": F.max(attrs), "earliest": F.min(earliest_key()), "low": F.min(pos_price)},
                    {"latest": F.max, "earliest": F.min, "low": F.min})
     inc = w.select(*keys, "window_start", "window_end",
                    F.col("latest.sales_number").alias("sales_number"),

@@ -2,8 +2,8 @@
 
 Readings carry ``reading_ms`` (event time, epoch ms) and ``reading_id``
 (arrival order). Per-sensor order is ``(reading_ms, reading_id)``. Ordered
-per-sensor work is split into hour chunks (``CHUNK_MS``) so a sensor that
-sends a large share of all readings is not processed by a single task.
+per-sensor work is split into time chunks that hold about as many rows each, so
+a sensor that sends a large share of all readings is not processed by a single task.
 """
 
 from __future__ import annotations
@@ -16,15 +16,15 @@ from tidepool.operators import analytic as A
 from tidepool.operators.joins import asof_join, broadcast_lookup
 from tidepool.operators.lateness import audit_lateness, window_with_late_output, window_with_updates
 from tidepool.operators.stateful import RisingTimer, ordered_scan
-from tidepool.operators.windows import sessionize
+from tidepool.operators.windows import sessions
 
-CHUNK_MS = 3_600_000
+SMOKE_BUCKET_MS = 3_600_000
 ORDER = ["reading_ms", "reading_id"]
 KEY = ["sensor_id"]
 
 
-def _chunk(col: str = "reading_ms", width: int = CHUNK_MS):
-    return F.floor(F.col(col) / width)
+def _chunk(rows: DataFrame, col: str = "reading_ms"):
+    return A.time_chunk(rows, F.col(col))
 
 
 def _valued(readings: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def jump_alerts(readings: DataFrame, threshold: float = 1.7, initial: float = 0.
     to ``initial`` after a gap longer than ``idle_ms``.
     """
     rows = _valued(readings).select("reading_id", "sensor_id", "reading_ms", "temperature")
-    shifted = A.shift(rows, KEY, ORDER, ["temperature", "reading_ms"], -1, chunk=_chunk())
+    shifted = A.shift(rows, KEY, ORDER, ["temperature", "reading_ms"], -1, chunk=_chunk(readings))
     prev = F.coalesce(F.col("prev_temperature"), F.lit(initial))
     if idle_ms is not None:
         prev = F.when(F.col("reading_ms") - F.col("prev_reading_ms") > idle_ms, F.lit(initial)).otherwise(prev)
@@ -68,15 +68,15 @@ def reading_rule_asof(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each reading with the sensor's rule in force at its time (a rule set at the same ms applies)."""
     facts = readings.select("reading_id", "sensor_id", "reading_ms")
     return asof_join(facts, rules, KEY, "reading_ms", "set_ms", ["set_ms", "rule_id"], ["rule_id", "threshold"],
-                     chunk_width=CHUNK_MS)
+                     chunk_width=A.chunk_width(readings, F.col("reading_ms")))
 
 
 def rule_alerts(readings: DataFrame, rules: DataFrame, initial: float = 0.0) -> DataFrame:
     """Jump alerts with per-sensor thresholds from a rule log; a 0 threshold removes the rule."""
     rows = _valued(readings).select("reading_id", "sensor_id", "reading_ms", "temperature")
-    shifted = A.shift(rows, KEY, ORDER, ["temperature"], -1, chunk=_chunk())
+    shifted = A.shift(rows, KEY, ORDER, ["temperature"], -1, chunk=_chunk(readings))
     with_rule = asof_join(shifted, rules, KEY, "reading_ms", "set_ms", ["set_ms", "rule_id"], ["threshold"],
-                          chunk_width=CHUNK_MS)
+                          chunk_width=A.chunk_width(readings, F.col("reading_ms")))
     diff = F.abs(F.col("temperature") - F.coalesce(F.col("prev_temperature"), F.lit(initial)))
     return with_rule.select("reading_id", "sensor_id", "temperature", diff.alias("diff"), "threshold") \
         .where(F.col("threshold").isNotNull() & (F.col("threshold") != 0) & (F.col("diff") > F.col("threshold")))
@@ -100,19 +100,19 @@ def gated_readings(readings: DataFrame, switches: DataFrame) -> DataFrame:
                         (F.col("switch_ms") + F.col("duration_ms")).alias("_until")).toDF(*r.columns)
     both = r.unionByName(s)
     out = A.running(both, KEY, ["_t", "_kind", "reading_id"], {"_open": ("max", "_until")},
-                    chunk=_chunk("_t"))
+                    chunk=_chunk(both, "_t"))
     return out.where((F.col("_kind") == 1) & (F.col("_open") > F.col("reading_ms"))) \
         .select("reading_id", "sensor_id", "reading_ms", "temperature")
 
 
-def smoke_intervals(signals: DataFrame, chunk_ms: int = 86_400_000) -> DataFrame:
+def smoke_intervals(signals: DataFrame) -> DataFrame:
     """Validity intervals ``[from_ms, to_ms)`` of each smoke level (the newest signal wins)."""
     nxt = A.shift(signals.select("signal_id", "signal_ms", "level"), [], ["signal_ms", "signal_id"],
-                  ["signal_ms"], +1, chunk=_chunk("signal_ms", chunk_ms))
+                  ["signal_ms"], +1, chunk=_chunk(signals, "signal_ms"))
     return nxt.select(F.col("signal_ms").alias("from_ms"), F.col("next_signal_ms").alias("to_ms"), "level")
 
 
-def fire_alerts(readings: DataFrame, signals: DataFrame, limit: float = 100.0, bucket_ms: int = CHUNK_MS) -> DataFrame:
+def fire_alerts(readings: DataFrame, signals: DataFrame, limit: float = 100.0, bucket_ms: int = SMOKE_BUCKET_MS) -> DataFrame:
     """Hot readings while the global smoke level is High (Low before the first signal).
 
     High intervals are cut into hour buckets and equi-joined on the bucket, so
@@ -146,18 +146,21 @@ def exceedance_counts(readings: DataFrame, threshold: float = 10.0, shards: int
     """Running counts of readings above ``threshold`` per sensor and per shard (reading_id mod shards)."""
     rows = _valued(readings).where(F.col("temperature") > threshold).select(
         "reading_id", "sensor_id", "reading_ms", (F.col("reading_id") % shards).cast("int").alias("shard"))
-    by_key = A.row_numbers(rows, KEY, ORDER, "key_count", chunk=_chunk())
-    by_shard = A.row_numbers(by_key, ["shard"], ORDER, "shard_count", chunk=_chunk())
+    chunk = _chunk(readings)
+    by_key = A.row_numbers(rows, KEY, ORDER, "key_count", chunk=chunk)
+    by_shard = A.row_numbers(by_key, ["shard"], ORDER, "shard_count", chunk=chunk)
     return by_shard.select("reading_id", "sensor_id", "shard", "key_count", "shard_count")
 
 
-def latest_window_max(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Each sensor's most recent window maximum."""
-    per_window = _valued(readings).groupBy("sensor_id", F.window(_ts(), size).end.alias("window_end")).agg(
-        F.max("temperature").alias("max_temperature"))
-    latest = per_window.groupBy("sensor_id").agg(
-        F.max(F.struct("window_end", "max_temperature")).alias("l"))
-    return latest.select("sensor_id", "l.window_end", "l.max_temperature")
+def latest_window_max(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """Each sensor's most recent window maximum.
+
+    The greatest pair of window and temperature is the answer, so one row per sensor
+    is all that a task, a shuffle or a stream's state holds.
+    """
+    end = F.timestamp_millis((F.floor(F.col("reading_ms") / size_ms) + 1) * size_ms)
+    latest = _valued(readings).groupBy("sensor_id").agg(F.max(F.struct(end.alias("window_end"), "temperature")).alias("latest"))
+    return latest.select("sensor_id", "latest.window_end", F.col("latest.temperature").alias("max_temperature"))
 
 
 def sensor_room_lookup(readings: DataFrame, sites: DataFrame, unknown: str = "UNKNOWN ROOM") -> DataFrame:
@@ -241,12 +244,11 @@ def window_extreme_reading(readings: DataFrame, size: str = "5 seconds") -> Data
 
 def reading_sessions(readings: DataFrame, gap_ms: int = 5000) -> DataFrame:
     """Sessions of readings at most ``gap_ms`` apart, with count and temperature sum."""
-    timed = readings.withColumn("_ts", _ts())
-    out = sessionize(timed, KEY, "_ts", f"{gap_ms} milliseconds",
-                     [F.count("*").alias("n"), F.sum("temperature").alias("temperature_sum"),
-                      F.min("reading_ms").alias("session_start"), F.max("reading_ms").alias("_last")])
-    return out.select("sensor_id", "session_start", (F.col("_last") + gap_ms).alias("session_end"), "n",
-                      "temperature_sum")
+    rows = readings.select("sensor_id", "reading_ms", "temperature")
+    out = sessions(rows, KEY, "reading_ms", gap_ms, {"n": ("count", "reading_ms"), "temperature_sum": ("sum", "temperature")},
+                   _chunk(rows))
+    return out.select("sensor_id", F.col("first_time").alias("session_start"), (F.col("last_time") + gap_ms).alias("session_end"),
+                      "n", "temperature_sum")
 
 
 def global_window_average(readings: DataFrame, size: str = "1 second") -> DataFrame:
@@ -261,7 +263,7 @@ def running_hottest_reading(readings: DataFrame) -> DataFrame:
     """For each reading, the sensor's hottest reading so far (newer wins ties)."""
     rows = _valued(readings).select("reading_id", "sensor_id", "reading_ms", "temperature",
                                     F.struct("temperature", "reading_ms", "reading_id").alias("_k"))
-    out = A.running(rows, KEY, ORDER, {"_top": ("max", "_k")}, chunk=_chunk())
+    out = A.running(rows, KEY, ORDER, {"_top": ("max", "_k")}, chunk=_chunk(readings))
     return out.select("reading_id", "sensor_id", F.col("_top.reading_id").alias("hottest_reading_id"),
                       F.col("_top.temperature").alias("hottest_temperature"))
 
@@ -285,13 +287,13 @@ def average_every(readings: DataFrame, n: int = 3) -> DataFrame:
     rows = _valued(readings).select("reading_id", "sensor_id", "reading_ms", "temperature")
     out = A.count_window(rows, KEY, ORDER, n,
                          [F.max_by("reading_id", F.struct(*ORDER)).alias("last_reading_id"),
-                          F.avg("temperature").alias("avg_temperature")], chunk=_chunk())
+                          F.avg("temperature").alias("avg_temperature")], chunk=_chunk(readings))
     return out.select("sensor_id", "block_no", "last_reading_id", "avg_temperature")
 
 
 def sliding_sums(readings: DataFrame, n: int = 5, slide: int = 2) -> DataFrame:
     rows = _valued(readings).select("sensor_id", "reading_ms", "reading_id", "temperature")
-    return A.sliding_count_window(rows, KEY, ORDER, n, slide, "temperature", chunk=_chunk())
+    return A.sliding_count_window(rows, KEY, ORDER, n, slide, "temperature", chunk=_chunk(readings))
 
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -24,43 +25,60 @@ ALERT_SCHEMA = "reading_id long, sensor_id string, temperature double, diff doub
 
 
 class JumpAlertProcessor(StatefulProcessor):
+    """Alerts on jumps; with ``idle_ms`` the state of a silent sensor expires.
+
+    A timer stands ``idle_ms`` after each sensor's newest reading. When the watermark
+    passes it, the sensor's state is removed, and its next reading starts afresh.
+    """
+
     def __init__(self, threshold: float = 1.7, initial: float = 0.0, idle_ms: int | None = None):
         self.threshold, self.initial, self.idle_ms = threshold, initial, idle_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
         schema = StructType([StructField("temperature", DoubleType()), StructField("reading_ms", LongType())])
         self.prev = handle.getValueState("prev", schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows)).sort_values(["reading_ms", "reading_id"])
-        if self.prev.exists():
-            prev_t, prev_ms = self.prev.get()
-        else:
-            prev_t, prev_ms = self.initial, None
+        batch = pd.concat(list(rows)).sort_values(["reading_ms", "reading_id"]).dropna(subset=["temperature"])
+        known = self.prev.exists()
+        prev_t, prev_ms = self.prev.get() if known else (self.initial, None)
         out = []
-        for rid, ms, t in zip(batch["reading_id"], batch["reading_ms"], batch["temperature"]):
-            if t is None or pd.isna(t):
-                continue
-            base = self.initial if (self.idle_ms is not None and prev_ms is not None
-                                    and ms - prev_ms > self.idle_ms) else prev_t
-            diff = abs(float(t) - base)
-            if diff > self.threshold:
-                out.append((int(rid), key[0], float(t), diff))
-            prev_t, prev_ms = float(t), int(ms)
-        self.prev.update((prev_t, prev_ms))
+        if len(batch):
+            if known and self.idle_ms is not None:
+                self.handle.deleteTimer(prev_ms + self.idle_ms)
+            for rid, ms, t in zip(batch["reading_id"], batch["reading_ms"], batch["temperature"]):
+                idle = self.idle_ms is not None and prev_ms is not None and ms - prev_ms > self.idle_ms
+                diff = abs(float(t) - (self.initial if idle else prev_t))
+                if diff > self.threshold:
+                    out.append((int(rid), key[0], float(t), diff))
+                prev_t, prev_ms = float(t), int(ms)
+            self.prev.update((prev_t, prev_ms))
+            if self.idle_ms is not None:
+                self.handle.registerTimer(prev_ms + self.idle_ms)
         yield pd.DataFrame(out, columns=["reading_id", "sensor_id", "temperature", "diff"])
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.prev.clear()
+        yield pd.DataFrame([], columns=["reading_id", "sensor_id", "temperature", "diff"])
+
     def close(self) -> None:
         pass
 
 
 def jump_alerts_stream(readings: DataFrame, threshold: float = 1.7, initial: float = 0.0,
-                       idle_ms: int | None = None) -> DataFrame:
-    """Streaming jump alerts per sensor with the previous reading kept in keyed state."""
+                       idle_ms: int | None = None, delay: str = "1 minute") -> DataFrame:
+    """Streaming jump alerts per sensor with the previous reading kept in keyed state.
+
+    With ``idle_ms`` the state of sensors silent for longer is removed; readings more
+    than ``delay`` late are then left out.
+    """
     rows = readings.select("reading_id", "sensor_id", "reading_ms", "temperature")
+    if idle_ms is not None:
+        rows = rows.withColumn("event_time", F.timestamp_millis("reading_ms")).withWatermark("event_time", delay)
     return rows.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=JumpAlertProcessor(threshold, initial, idle_ms), outputStructType=ALERT_SCHEMA,
-        outputMode="Append", timeMode="None")
+        outputMode="Append", timeMode="None" if idle_ms is None else "EventTime")
 
 
 RISING_SCHEMA = "sensor_id string, armed_ms long, fire_ms long, message string"
@@ -123,7 +141,6 @@ class RisingTimerProcessor(StatefulProcessor):
 
 def rising_alerts_stream(readings: DataFrame, duration_ms: int = 1000, delay: str = "1 minute") -> DataFrame:
     """Streaming rising-temperature alerts with event-time timers (rows behind the watermark are dropped)."""
-    from pyspark.sql import functions as F
     timed = readings.select("reading_id", "sensor_id", "reading_ms", "temperature",
                             F.timestamp_millis("reading_ms").alias("event_time")).withWatermark("event_time", delay)
     return timed.groupBy("sensor_id").transformWithStateInPandas(
@@ -176,7 +193,6 @@ class RuleAlertProcessor(StatefulProcessor):
 
 def rule_alerts_stream(readings: DataFrame, rules: DataFrame, initial: float = 0.0) -> DataFrame:
     """Streaming rule-based jump alerts from a tagged union of readings and rules, keyed by sensor."""
-    from pyspark.sql import functions as F
     r = readings.select("sensor_id", F.col("reading_ms").alias("t"), F.lit(1).alias("kind"),
                         F.col("reading_id").alias("id"), "temperature", F.lit(None).cast("double").alias("threshold"))
     u = rules.select("sensor_id", F.col("set_ms").alias("t"), F.lit(0).alias("kind"), F.col("rule_id").alias("id"),
