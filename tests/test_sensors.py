@@ -1,6 +1,7 @@
 """Sensor jobs against reference SQL, and stateful ones against brute-force replays."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck
 from tidepool.apps import sensors
@@ -133,12 +134,21 @@ def test_chunking_does_not_change_results(spark):
     assert hot == expect
 
 
-def test_early_results_counts(spark):
-    rows = [(1, "a", 100, 1.0), (2, "a", 2500, 1.0), (3, "a", 2600, 1.0)]
-    df = spark.createDataFrame(rows, "reading_id long, sensor_id string, reading_ms long, temperature double")
-    out = S.early_results(df).orderBy("eval_time").collect()
-    assert out[0].reading_count == 1 and out[-1].is_final and out[-1].reading_count == 3
-    assert len(out) == 30
+def _early(rows):
+    return sorted((r.sensor_id, r.window_end.timestamp(), r.eval_time.timestamp(), r.reading_count, r.is_final) for r in rows)
+
+
+def test_early_results_follow_arrival(spark):
+    """The watermark goes 95.1, 95.1, 98, 98, 125.5 (five seconds behind); the last reading of sensor a is too late."""
+    rows = [(1, "a", 100_100), (2, "a", 96_000), (3, "b", 103_000), (4, "a", 101_000), (5, "b", 130_500), (6, "a", 119_000)]
+    df = spark.createDataFrame([(*r, 1.0) for r in rows], "reading_id long, sensor_id string, reading_ms long, temperature double")
+    found = _early(S.early_results(df).collect())
+    assert found == [("a", 120, 96, 2, False), ("a", 120, 99, 3, False), ("a", 120, 120, 3, True),
+                     ("b", 120, 96, 1, False), ("b", 120, 99, 1, False), ("b", 120, 120, 1, True),
+                     ("b", 150, 99, 1, False), ("b", 150, 126, 1, False), ("b", 150, 150, 1, True)]
+    # The same readings in order of time: the window's counts grow later.
+    again = df.withColumn("reading_id", F.col("reading_ms"))
+    assert _early(S.early_results(again).collect()) != found
 
 
 def test_kmeans_profiles(spark, sf001):

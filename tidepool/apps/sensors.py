@@ -98,7 +98,7 @@ def window_with_updates(spark, data_dir):
 
 
 def early_results(spark, data_dir):
-    """Partial counts every second and a final count per 30-second window."""
+    """Partial counts for every second of watermark progress and a final count per 30-second window."""
     return S.early_results(_r(spark, data_dir))
 
 

@@ -197,27 +197,31 @@ def window_updates(readings: DataFrame, size_ms: int = 10_000, delay_ms: int = 5
                                "reading_id", size_ms, delay_ms, lateness_ms)
 
 
-def early_results(readings: DataFrame, size_ms: int = 30_000, every_ms: int = 1000) -> DataFrame:
-    """Per sensor and window: a partial count at every ``every_ms`` of event time after the first
-    reading, then the final count at the window end (``is_final``).
-
-    Each window yields at most ``size/every`` rows, generated from per-tick
-    counts; no row is copied per tick.
+def early_results(readings: DataFrame, size_ms: int = 30_000, every_ms: int = 1000, delay_ms: int = 5000) -> DataFrame:
+    """Per sensor and window: a partial count whenever the watermark enters a new second, then the final one.
+
+    Readings count in order of arrival (``reading_id``). The watermark is the greatest time
+    so far less ``delay_ms``; from a window's first reading on, each ``every_ms`` that it
+    passes gives a row with the readings arrived by then, and a jump over several gives one.
+    Readings of windows that have closed on their arrival are left out. ``eval_time`` is
+    the watermark's time, at the window end for the final row (``is_final``).
     """
-    rows = readings.select("sensor_id", "reading_ms",
-                           (F.floor(F.col("reading_ms") / size_ms) * size_ms).cast("bigint").alias("_ws"))
-    ticks_of = ((F.floor(F.col("reading_ms") / every_ms) + 1) * every_ms).cast("bigint")
-    per_tick = rows.groupBy("sensor_id", "_ws", ticks_of.alias("_tick")).agg(F.count("*").alias("_c"))
-    first = per_tick.groupBy("sensor_id", "_ws").agg(F.min("_tick").alias("_first"))
-    grid = first.select("sensor_id", "_ws", F.explode(F.sequence(
-        F.col("_first"), F.col("_ws") + size_ms, F.lit(every_ms).cast("bigint"))).alias("_tick"))
-    filled = grid.join(per_tick, ["sensor_id", "_ws", "_tick"], "left")
-    run = Window.partitionBy("sensor_id", "_ws").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
-    out = filled.select("sensor_id", "_ws", "_tick", F.sum(F.coalesce("_c", F.lit(0))).over(run).alias("reading_count"))
-    return out.select("sensor_id", F.timestamp_millis(F.col("_ws") + size_ms).alias("window_end"),
-                      F.timestamp_millis("_tick").alias("eval_time"),
-                      F.col("reading_count").cast("bigint").alias("reading_count"),
-                      (F.col("_tick") == F.col("_ws") + size_ms).alias("is_final"))
+    met = audit_lateness(readings.select("reading_id", "sensor_id", "reading_ms"), "reading_ms", "reading_id", delay_ms)
+    # The first reading of all meets no watermark and sets the first one.
+    met = met.withColumn("watermark", F.coalesce("watermark", F.col("reading_ms") - delay_ms))
+    end = ((F.floor(F.col("reading_ms") / size_ms) + 1) * size_ms).cast("bigint")
+    tick = ((F.floor(F.col("watermark") / every_ms) + 1) * every_ms).cast("bigint")
+    rows = met.select("sensor_id", end.alias("_end"), tick.alias("_tick"), "watermark")
+    per_tick = rows.where(F.col("watermark") < F.col("_end") - 1).groupBy("sensor_id", "_end", "_tick").agg(F.count("*").alias("_c"))
+    first = per_tick.groupBy("sensor_id", "_end").agg(F.min("_tick").alias("_first"))
+    grid = first.select("sensor_id", "_end", F.explode(F.sequence("_first", "_end", F.lit(every_ms).cast("bigint"))).alias("_tick"))
+    reached = rows.select("_tick").distinct().withColumn("_reached", F.lit(True))
+    grid = grid.join(reached, "_tick", "left").where("_reached or _tick = _end")
+    filled = grid.join(per_tick, ["sensor_id", "_end", "_tick"], "left")
+    run = Window.partitionBy("sensor_id", "_end").orderBy("_tick").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select("sensor_id", F.timestamp_millis("_end").alias("window_end"), F.timestamp_millis("_tick").alias("eval_time"),
+                         F.sum(F.coalesce("_c", F.lit(0))).over(run).cast("bigint").alias("reading_count"),
+                         (F.col("_tick") == F.col("_end")).alias("is_final"))
 
 
 def window_stats(readings: DataFrame, size: str = "5 seconds") -> DataFrame:
