@@ -18,11 +18,17 @@ from pyspark.sql import SparkSession
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def limit_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Send at most ``rows`` rows at once to Python workers from now on; the JVM and the worker both hold a whole batch of texts."""
+    now = int(spark.conf.get(BATCH_ROWS))
+    spark.conf.set(BATCH_ROWS, min(rows, now) if now > 0 else rows)
+
+
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Send at most ``rows`` rows at once to Python workers; the JVM and the worker both hold a whole batch of texts."""
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Limit the batches of all work that is done, not only planned, inside the block."""
     before = spark.conf.get(BATCH_ROWS)
-    spark.conf.set(BATCH_ROWS, min(rows, int(before)) if int(before) > 0 else rows)
+    limit_batches(spark, rows)
     try:
         yield
     finally:
