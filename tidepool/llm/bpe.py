@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.memory import frugal
-from tidepool.llm.pretokens import Cache, SpecialTokens, cuts, load, named, newer_characters, unnamed
+from tidepool.llm.pretokens import Cache, SpecialTokens, cuts, has_newer_characters, load, named, unnamed
 from tidepool.llm.words import groups
 
 # Arrays over a group's text take some fifty times its size.
@@ -33,7 +33,7 @@ def normalized(text: str, normalizer) -> str:
     """
     if text.isascii():
         return text.lower()
-    if newer_characters().search(text):
+    if has_newer_characters(text):
         return normalizer.normalize_str(text)
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 

@@ -57,13 +57,9 @@ def _classes() -> np.ndarray:
     return table
 
 
-@functools.cache
-def newer_characters() -> re.Pattern:
-    """Matches a character that Python's own tables don't know."""
-    newer = _newer()
-    first = newer[np.diff(newer, prepend=-2) > 1]
-    last = newer[np.diff(newer, append=0x110001) > 1]
-    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(first, last)) + "]")
+def has_newer_characters(text: str) -> bool:
+    """Whether a text holds a character that Python's own tables don't know."""
+    return bool((_python_classes()[np.frombuffer(text.encode("utf-32-le"), np.uint32)] == UNKNOWN).any())
 
 
 def load(path: str) -> Tokenizer:
