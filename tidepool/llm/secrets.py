@@ -17,6 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.leaves import bind
 from tidepool.llm.storage import stored
 
 
@@ -53,6 +54,10 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MOST_STRINGS = 100
+SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,keep:boolean>"
+# Matches that are gathered before they are joined to the others, and code points in a block of text.
+GROUP = 512
+BLOCK = 1024
 
 
 def _strings(items) -> set[str] | None:
@@ -111,24 +116,41 @@ def _candidates(docs: DataFrame, key: str, text: str, rules: tuple[Rule, ...]) -
     return stored(found, "secret-candidates")
 
 
+def _fold(items: Column, piece_type: str, step) -> Column:
+    """``at, out``: the last place and all pieces that ``step(at, item)`` gives as ``at, out``, item by item from place 0.
+
+    Appending to an array copies it. Pieces are therefore gathered in groups that are joined once at the end, so
+    the time stays in proportion to the number of items. ``items`` must be a bound variable.
+    """
+    def add(state: Column, found: Column) -> Column:
+        return bind(found, lambda x: F.struct(x["at"].alias("at"), F.concat(state["out"], F.array(x["out"])).alias("out")))
+
+    def group(at: Column, i: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{piece_type}>").alias("out"))
+        return F.aggregate(F.slice(items, i * GROUP + 1, GROUP), start, lambda state, x: add(state, step(state["at"], x)))
+
+    groups = F.sequence(F.lit(0), F.floor(F.size(items) / GROUP).cast("int"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<array<{piece_type}>>").alias("out"))
+    return F.aggregate(groups, start, lambda state, i: add(state, group(state["at"], i)),
+                       lambda state: F.struct(state["at"].alias("at"), F.flatten(state["out"]).alias("out")))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """The rule's matches: leftmost, not overlapping, long enough; places count code points."""
-    matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    between = F.split(text, rule.pattern, -1)
-    each = F.arrays_zip(F.slice(between, 1, F.size(matches)).alias("gap"), matches.alias("match"), checked.alias("part"))
-    empty = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint,keep:boolean>>")
-
-    def add(state, x):
-        start = state["at"] + F.length(x["gap"])
+    def pieces(matches: Column) -> Column:
+        checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else matches
+        between = F.slice(F.split(text, rule.pattern, -1), 1, F.size(matches))
+        return F.arrays_zip(between.alias("gap"), matches.alias("match"), checked.alias("part"))
+
+    def step(at: Column, x: Column) -> Column:
+        start = at + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(start.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"),
                         (F.length(x["part"]) >= rule.length).alias("keep"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), span.alias("out"))
 
-    found = F.aggregate(each, F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans")), add,
-                        lambda state: F.filter(state["spans"], lambda s: s["keep"]))
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), found).otherwise(empty)
+    found = bind(bind(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), pieces), lambda x: _fold(x, SPAN, step)["out"])
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.filter(found, lambda s: s["keep"])).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text",
@@ -141,7 +163,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id
     found = _candidates(docs, id_col, text_col, rules).select(F.col("key").alias("_secret_key"), F.col("rules").alias("_secret_rules"))
     rows = docs.join(found, docs[id_col].eqNullSafe(found["_secret_key"]), "left")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint,keep:boolean>>")
+    none = F.array().cast(f"array<{SPAN}>")
     each = []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
@@ -158,10 +180,18 @@ def written(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each secret replaced by its kind in brackets; of overlapping ones the first is named."""
-    def step(state, s):
-        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(F.lit(0), s["start"] - state["at"]).cast("int"))
-        name = F.when(s["start"] >= state["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, name).alias("out"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    done = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK)
+        held = F.slice(blocks, (first + 1).cast("int"), (F.floor(end / BLOCK) - first + 1).cast("int"))
+        return F.substring(F.array_join(held, ""), (start % BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+    def replaced(blocks: Column) -> Column:
+        def step(at: Column, s: Column) -> Column:
+            piece = F.when(s["start"] >= at, F.concat(cut(blocks, at, s["start"]), F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+            return F.struct(F.greatest(at, s["end"]).alias("at"), piece.alias("out"))
+        done = bind(spans, lambda x: _fold(x, "string", step))
+        return bind(done, lambda x: F.concat(F.array_join(x["out"], ""), F.substring(text, (x["at"] + 1).cast("int"), F.length(text))))
+
+    # Finding a place in a text takes a walk from its start, so places are looked up in short blocks of it.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, bind(blocks, replaced)).otherwise(text)
