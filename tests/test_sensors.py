@@ -1,5 +1,7 @@
 """Sensor jobs against reference SQL, and stateful ones against brute-force replays."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +117,22 @@ def test_rising_alerts_small(spark):
     assert got == [(600, 1600, "Temperature of sensor 'a' monotonically increased for 1 second.")]
 
 
+def test_rising_alerts_on_long_climbs(spark):
+    """Made-up sensors: long climbs that fire many times, equal times and temperatures, falls at the firing, zeros."""
+    rng = random.Random(4)
+    rows = []
+    for sensor, falls in (("steady", 0.0), ("calm", 0.02), ("wild", 0.3)):
+        ms, t = 0, -2.0
+        for _ in range(1500):
+            ms += rng.choice([0, 50, 250, 500, 1000])
+            t += -1.0 if rng.random() < falls else rng.choice([0.0, 0.5])
+            rows.append((sensor, ms, len(rows), t))
+    df = spark.createDataFrame(rows, "sensor_id string, reading_ms long, reading_id long, temperature double")
+    got = sorted((r.sensor_id, r.armed_ms, r.fire_ms) for r in S.rising_alerts(df).collect())
+    assert got == _replay_rising(rows) and len({r[0] for r in got}) == 3
+    assert S.rising_alerts(df.limit(0)).collect() == []
+
+
 def test_chunking_does_not_change_results(spark):
     # Made-up readings of one sensor spread over several hour chunks.
     rows = [(i, "hot", i * 1_000_000, float((i * 7) % 11)) for i in range(1, 40)]

@@ -1,15 +1,16 @@
-"""Connected components of large undirected graphs."""
+"""Connected components and chains of links in large graphs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.keys import join_null_safe
 from tidepool.session import scratch_path
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "components")
+    path = scratch_path(df.sparkSession, "graph")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -39,3 +40,21 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         least = upward.groupBy("a").agg(F.min("b").alias("m"))
         down = upward.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = _stored(down.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+
+
+def follow_links(starts: DataFrame, links: DataFrame, keys: list[str], node: str, following: str) -> DataFrame:
+    """``keys, node``: the starts and every node that is reached from them.
+
+    Each node has at most one link, to ``following`` within the same keys, links form no
+    circle, and no start leads to another. Every round doubles the length of the links, so the
+    number of rounds grows with the logarithm of the longest chain, and no chain is walked in one task.
+    """
+    at = [*keys, node]
+    reached = _stored(starts.select(*at))
+    jumps = _stored(links.select(*at, following))
+    while not jumps.isEmpty():
+        further = join_null_safe(reached, jumps, at, "inner").select(*keys, F.col(following).alias(node))
+        reached = _stored(reached.unionByName(further))
+        onward = jumps.select(*keys, F.col(node).alias(following), F.col(following).alias("_further"))
+        jumps = _stored(join_null_safe(jumps, onward, [*keys, following], "inner").select(*at, F.col("_further").alias(following)))
+    return reached

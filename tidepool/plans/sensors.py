@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.units import fahrenheit_to_celsius
 from tidepool.operators import analytic as A
+from tidepool.operators.graph import follow_links
 from tidepool.operators.joins import asof_join, broadcast_lookup
+from tidepool.operators.keys import join_null_safe
 from tidepool.operators.lateness import audit_lateness, window_with_late_output, window_with_updates
-from tidepool.operators.stateful import RisingTimer, ordered_scan
 from tidepool.operators.windows import sessions
 
 SMOKE_BUCKET_MS = 3_600_000
@@ -83,12 +84,33 @@ def rule_alerts(readings: DataFrame, rules: DataFrame, initial: float = 0.0) ->
 
 
 def rising_alerts(readings: DataFrame, duration_ms: int = 1000) -> DataFrame:
-    """Timers armed by a rise and cancelled by a fall; one row per firing."""
-    rows = _valued(readings).select("sensor_id", "reading_ms", "reading_id", "temperature")
-    machine = RisingTimer(duration_ms, lambda s: f"Temperature of sensor '{s}' monotonically increased for "
-                                                 f"{duration_ms // 1000} second.", "reading_ms", "temperature")
-    return ordered_scan(rows, KEY, ORDER, machine,
-                        "sensor_id string, armed_ms bigint, fire_ms bigint, message string")
+    """Timers armed by a rise and cancelled by a fall; one row per firing.
+
+    A rise arms a timer unless one is armed; it fires after ``duration_ms`` unless a fall comes
+    first. The first reading and those after a temperature of 0 neither arm nor cancel. A fall
+    always leaves the timer unarmed, so each climb between two falls stands for itself: its first
+    rise arms, and each firing is linked to the first rise from then on, which arms again.
+    """
+    rows = _valued(readings).select(*KEY, *ORDER, "temperature")
+    chunk = _chunk(rows)
+    moves = A.shift(rows, KEY, ORDER, ["temperature"], chunk=chunk).where("prev_temperature != 0 AND temperature != prev_temperature")
+    moves = A.running(moves.withColumn("fall", F.expr("int(temperature < prev_temperature)")), KEY, ORDER, {"climb": ("sum", "fall")},
+                      chunk=chunk).select(*KEY, "climb", "reading_ms", "fall").checkpoint()
+    climb = [*KEY, "climb"]
+    rises = moves.where("fall = 0").select(*climb, F.col("reading_ms").alias("armed_ms")).distinct()
+    ends = moves.where("fall = 1").select(*KEY, (F.col("climb") - 1).alias("climb"), F.col("reading_ms").alias("end_ms"))
+
+    # Backwards in time, the least rise seen so far is the next one; a rise at the time of a firing counts.
+    firings = rises.select("*", (F.col("armed_ms") + duration_ms).alias("at_ms"), F.lit(None).cast("bigint").alias("rise_ms"))
+    both = rises.select("*", F.col("armed_ms").alias("at_ms"), F.col("armed_ms").alias("rise_ms")).unionByName(firings)
+    seen = A.running(both, climb, [-F.col("at_ms"), F.isnull("rise_ms")], {"next_ms": ("min", "rise_ms")},
+                     chunk=A.time_chunk(both, -F.col("at_ms")))
+    links = seen.where("rise_ms IS NULL AND next_ms IS NOT NULL")
+    first = rises.groupBy(*climb).agg(F.min("armed_ms").alias("armed_ms"))
+    armed = join_null_safe(follow_links(first, links, climb, "armed_ms", "next_ms"), ends, climb, "left")
+    fire = F.col("armed_ms") + duration_ms
+    message = F.concat(F.lit("Temperature of sensor '"), "sensor_id", F.lit(f"' monotonically increased for {duration_ms // 1000} second."))
+    return armed.where(F.isnull("end_ms") | (F.col("end_ms") >= fire)).select("sensor_id", "armed_ms", fire.alias("fire_ms"), message.alias("message"))
 
 
 def gated_readings(readings: DataFrame, switches: DataFrame) -> DataFrame:
