@@ -72,6 +72,11 @@ def fan_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.fan_rankings(feed_envelopes(spark, data_dir, [ingest.FANS_TYPE]))
 
 
+def fan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest profile of every fan in the fan lists."""
+    return ingest.fan_profiles(feed_envelopes(spark, data_dir, [ingest.FANS_TYPE]))
+
+
 def interaction_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed purchase-intent, chat and gift events from the commerce feed."""
     return ingest.interaction_events(feed_envelopes(spark, data_dir, [ingest.INTERACTION_TYPE]))[0]

@@ -23,6 +23,11 @@ def rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rate_limit(traffic.visitor_activity(requests(spark, data_dir)))
 
 
+def blocked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that the blocklist would have refused."""
+    return traffic.blocked_requests(requests(spark, data_dir))
+
+
 def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-value entries for blocked visitors, latest window per visitor."""
     return traffic.blocklist_entries(traffic.rate_limit(traffic.visitor_activity(requests(spark, data_dir))))

@@ -154,18 +154,19 @@ def _goods_entries(envelopes: DataFrame, platforms, item_fields: dict[str, Colum
             .withColumn("goods_pos", F.col("goods_pos").cast("int")))
 
 
-def goods_snapshots(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def goods_snapshots(envelopes: DataFrame, more_counters: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Main-platform goods listings: one row per product in a ``scene_goods_infos`` item.
 
     Counters and prices are read leniently (numbers or numeric text, 0 when
     absent or junk); ``promote_remark`` stays null when absent; ``images`` is
     kept as JSON text. Redelivered copies are kept: they are separate records.
+    ``more_counters`` names further whole numbers of an entry to add as columns.
     """
     it = F.col("item")
     fields = {"room_id": J.text(it, "$.uid"), "live_id": J.text(it, "$.liveId"),
               "_it_time": J.digit_seconds(it, "$.time")}
     entries = _timed(_goods_entries(envelopes, MAIN_PLATFORM, fields), F.col("_it_time"))
-    gf = J.text_struct(F.col("g"), GOODS_TEXT + GOODS_LONGS + GOODS_DOUBLES + ["promote_remark", "images"])
+    gf = J.text_struct(F.col("g"), GOODS_TEXT + GOODS_LONGS + GOODS_DOUBLES + ["promote_remark", "images", *more_counters])
     typed = entries.where(F.col("ts").isNotNull()).select("*", gf.alias("t"))
 
     def t(c: str) -> Column:
@@ -177,7 +178,8 @@ def goods_snapshots(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[t(c).alias(c) for c in GOODS_TEXT],
         *[F.coalesce(J.long_text(t(c)), F.lit(0).cast("bigint")).alias(c) for c in GOODS_LONGS],
         *[F.coalesce(J.double_text(t(c)), F.lit(0.0)).alias(c) for c in GOODS_DOUBLES],
-        t("promote_remark").alias("promote_remark"), F.coalesce(t("images"), F.lit("[]")).alias("images"))
+        t("promote_remark").alias("promote_remark"), F.coalesce(t("images"), F.lit("[]")).alias("images"),
+        *[F.coalesce(J.long_text(t(c)), F.lit(0).cast("bigint")).alias(c) for c in more_counters])
     rejects = _reject_frame(entries.where(F.col("ts").isNull()), F.lit("no usable time"))
     return rows, rejects
 
@@ -260,6 +262,25 @@ def fan_rankings(envelopes: DataFrame) -> DataFrame:
                     F.coalesce(J.long_value(f, "$.dyCoinOut"), F.lit(0).cast("bigint")).alias("coin_out")))
 
 
+def fan_profiles(envelopes: DataFrame) -> DataFrame:
+    """The current profile of every fan, all from the newest fan list entry that names the fan.
+
+    Entries without a usable time or fan id are ignored. The newest entry is chosen with
+    a partial ``max_by``, so a fan in many lists costs one row per task.
+    """
+    items = _timed(envelope_items(envelopes, MAIN_PLATFORM, FANS_TYPE), J.digit_seconds(F.col("item"), "$.time"))
+    entries = items.where(F.col("ts").isNotNull()).select(
+        "record_id", "env_pos", "item_pos", "sid", "ts", F.posexplode(J.array_of(F.col("item"), "$.fansList")).alias("fan_pos", "f"))
+    f = F.col("f")
+    words = {c: F.coalesce(J.text(f, f"$.{c}"), F.lit("")) for c in ("nickname", "display_id", "gender", "level")}
+    coins = F.coalesce(J.long_value(f, "$.dyCoinOut"), F.lit(0).cast("bigint"))
+    newest = (entries.select(F.col("sid").alias("platform_id"), J.text(f, "$.uid").alias("from_id"),
+                             F.struct(*[c.alias(n) for n, c in words.items()], coins.alias("coin_out"), "ts").alias("profile"),
+                             F.struct("ts", "record_id", "env_pos", "item_pos", "fan_pos").alias("place"))
+              .where("from_id != ''").groupBy("platform_id", "from_id").agg(F.max_by("profile", "place").alias("profile")))
+    return newest.select("platform_id", "from_id", "profile.*", day_key(F.col("profile.ts")).alias("date"))
+
+
 INTERACTION_KINDS = {1: "purchase_intent", 2: "chat", 3: "gift"}
 
 

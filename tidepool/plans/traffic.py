@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import day_key
+from tidepool.operators.keys import join_null_safe
 
 # Rate-limit tiers: more than ``hits`` requests in a minute blocks for ``seconds``.
 RATE_TIERS = [(1, 120), (2, 300)]
@@ -44,6 +45,27 @@ def rate_limit(activity: DataFrame, tiers: list[tuple[int, int]] = RATE_TIERS) -
         .select("visitor_id", "window_start", "hits", F.col("t.block_seconds").alias("block_seconds"))
 
 
+def blocked_requests(requests: DataFrame, tiers: list[tuple[int, int]] = RATE_TIERS) -> DataFrame:
+    """The requests that the blocklist would have refused, had it been in force.
+
+    A visitor-minute over a limit blocks from the minute's end for its longest block time, in place of any
+    earlier block. Blocks only change between minutes, so each visitor-minute meets one of them: they are
+    carried along a visitor's minutes, however many requests these hold, and then joined to the requests.
+    """
+    hits = requests.groupBy("visitor_id", F.window("ts_at", "1 minute").alias("w")).agg(F.count("*").alias("hits"))
+    hits = hits.select("visitor_id", F.col("w.start").alias("window_start"), "hits")
+    blocks = rate_limit(hits, tiers).groupBy("visitor_id", "window_start").agg(F.max("block_seconds").alias("seconds"))
+    ends = F.unix_seconds("window_start") + 60
+    block = F.when(F.col("seconds").isNotNull(), F.struct(ends.alias("at"), (ends + F.col("seconds")).alias("until")))
+    earlier = Window.partitionBy("visitor_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = join_null_safe(hits, blocks, ["visitor_id", "window_start"], "left").select(
+        "visitor_id", F.unix_seconds("window_start").alias("minute"), F.last(block, ignorenulls=True).over(earlier).alias("b"))
+    minutes = minutes.where("b.until > minute").select("visitor_id", "minute", F.col("b.at").alias("blocked_at"), F.col("b.until").alias("blocked_until"))
+    timed = requests.select("record_id", "visitor_id", "url", "ts", (F.col("ts") - F.col("ts") % 60).alias("minute"))
+    return join_null_safe(timed, minutes, ["visitor_id", "minute"]).where("ts < blocked_until").select(
+        "record_id", "visitor_id", "url", "ts", "blocked_at", "blocked_until")
+
+
 def blocklist_entries(blocks: DataFrame, prefix: str = "block_") -> DataFrame:
     """Store entries: the longest block per visitor-window; a later window replaces an earlier one."""
     per_window = blocks.groupBy("visitor_id", "window_start").agg(F.max("block_seconds").alias("ttl_seconds"))
