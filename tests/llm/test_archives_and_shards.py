@@ -44,6 +44,22 @@ def test_damage_is_noticed():
         list(warc.members(io.BytesIO(good + good[:40])))
 
 
+def test_records_of_other_writers():
+    """Made-up records: other names, header forms and digests, none at all, and records that are no HTTP messages."""
+    def read(*lines, block=b""):
+        return warc.parse("\r\n".join(["WARC/1.0", *lines, f"content-length:{len(block)}", "", ""]).encode() + block + b"\r\n\r\n")
+    page = b"HTTP/1.1 200 OK\r\nServer: a\r\n\r\n<p>"
+    row = read("WARC-Type: response", "WARC-Record-ID: <urn:uuid:1b4e28ba>", "WARC-Target-URI: <http://a/>", block=page)
+    assert (row["page_id"], row["url"], row["payload"], row["payload_bytes"], row["payload_digest"]) == (None, "http://a/", b"<p>", 3, warc.digest(b"<p>"))
+    for claim in ("sha1:" + hashlib.sha1(b"<p>").hexdigest(), "sha-256:" + hashlib.sha256(b"<p>").hexdigest(), "new:0"):
+        assert read("WARC-Type:response", f"WARC-Payload-Digest: {claim}", block=page)["payload"] == b"<p>"
+    with pytest.raises(ValueError):
+        read("WARC-Type: response", "WARC-Payload-Digest: md5:00", block=page)
+    assert read("WARC-Type: warcinfo", block=b"software: x\r\n")["payload"] == b"software: x\r\n"
+    row = read("WARC-Type: revisit", "WARC-Refers-To:\r\n <urn:uuid:2>", "WARC-Payload-Digest: sha1:ABC")
+    assert (row["refers_to"], row["payload_bytes"], row["payload_digest"], row["payload"]) == (None, None, "ABC", None)
+
+
 def test_no_pages(spark):
     folder = scratch_path(spark, "archives")
     files = warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), folder)

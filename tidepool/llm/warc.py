@@ -105,29 +105,48 @@ def members(source) -> Iterator[bytes]:
 
 def _headers(data: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = data.partition(b"\r\n\r\n")
-    return {k.lower(): v for k, _, v in (line.partition(": ") for line in head.decode().split("\r\n")[1:])}, rest
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}, rest
 
 
 def _page(name: str | None) -> int | None:
-    number = (name or "")[len("<urn:page:"):-1]
-    return int(number) if number else None
+    """The page's id, if the record's name is one that :func:`record` gives."""
+    found = re.fullmatch(r"<?urn:page:(-?\d+)>?", name or "")
+    return int(found[1]) if found else None
+
+
+def _matches(data: bytes, claim: str | None) -> bool:
+    """Whether a labelled digest, in base32 or hex, is that of the data. A missing one, or one of an unknown kind, claims nothing."""
+    kind, _, value = (claim or "").partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(kind, data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
 
 
 def parse(data: bytes) -> dict:
-    """One record as a row; raises ValueError if its length or a digest is wrong."""
+    """One record as a row; raises ValueError if its length or a digest is wrong.
+
+    Archives of other writers are read as well: digests may be missing, records may have any name (their
+    ``page_id`` is null then), and what is not an HTTP message is its own payload. A payload digest of a body that was sent
+    in chunks is not verified, since writers differ in what it covers. A revisit without lengths has null ``payload_bytes``.
+    """
     head, rest = _headers(data)
     length = int(head["content-length"])
     block = rest[:length]
-    if rest[length:] != b"\r\n\r\n" or "sha1:" + digest(block) != head["warc-block-digest"]:
+    if len(block) < length or rest[length:].strip(b"\r\n") or not _matches(block, head.get("warc-block-digest")):
         raise ValueError(f"damaged record {head.get('warc-record-id')}")
-    http, payload = _headers(block)
-    revisit = head["warc-type"] == "revisit"
-    if not revisit and "sha1:" + digest(payload) != head["warc-payload-digest"]:
+    http, payload = _headers(block) if block.startswith((b"HTTP/", b"GET ", b"POST ", b"HEAD ")) else ({}, block)
+    revisit, claim = head["warc-type"] == "revisit", head.get("warc-payload-digest")
+    if not revisit and "transfer-encoding" not in http and not _matches(payload, claim):
         raise ValueError(f"damaged payload of {head.get('warc-record-id')}")
+    sent = http.get("content-length", "")
+    own = (claim or "").partition(":")[2] if revisit else digest(payload)
     url = head.get("warc-target-uri")
-    return {"page_id": _page(head["warc-record-id"]), "url": url and re.sub(r"%([01][0-9A-F]|20|25)", lambda m: chr(int(m[1], 16)), url),
+    return {"page_id": _page(head.get("warc-record-id")), "url": url and re.sub(r"%([01][0-9A-F]|20|25)", lambda m: chr(int(m[1], 16)), url.strip("<>")),
             "record_type": head["warc-type"], "refers_to": _page(head.get("warc-refers-to")),
-            "payload_bytes": int(http["content-length"]), "payload_digest": head["warc-payload-digest"][5:],
+            "payload_bytes": (int(sent) if sent.isdigit() else None) if revisit else len(payload), "payload_digest": own or None,
             "payload": None if revisit else payload}
 
 
