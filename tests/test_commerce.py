@@ -64,3 +64,21 @@ def test_bucketed_sales_telescopes(spark):
     got = sorted((r.time_t, r.sn_add, r.max_online_viewers) for r in C.bucketed_sales(goods, anchors).collect())
     # bucket 0: (15-10) + (12-15) = 2; bucket 300: 30-12 = 18
     assert got == [(0, 2, 7), (300, 18, None)]
+
+
+def test_product_profile_carries_attributes_along(spark):
+    schema = ("platform_id string, promotion_id string, room_id string, live_id string, ts long, record_id long, env_pos int, "
+              "item_pos int, goods_pos int, sales_number long, product_id string, title string, price double, min_price double, "
+              "coupon long, promote_remark string, images string")
+    # Made-up readings of one listing without a broadcast id and of one without a promotion id.
+    rows = [("p1", "a", "r", None, 7200, 1, 0, 0, 0, 5, "x", "old", 9.0, 8.0, 1, None, "[]"),
+            ("p1", "a", "r", None, 7500, 2, 0, 0, 0, 9, "x", "new", 9.0, 0.0, 1, "m", "[]"),
+            ("p1", None, "r", "l", 7200, 3, 0, 0, 0, 1, "y", "other", 2.0, 2.0, 0, None, "[]")]
+    out = C.product_profile(spark.createDataFrame(rows, schema), size_s=600, step_s=300)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.promotion_id, int(r.window_end.timestamp())): r for r in out.collect()}
+    assert set(got) == {("a", 7500), ("a", 7800), ("a", 8100), (None, 7500), (None, 7800)}
+    middle = got["a", 7800]
+    assert (middle.title, middle.min_price, middle.promote_remark, middle.sales_inc, middle.live_inc) == ("new", 8.0, "m", 4, 4)
+    assert middle.trend == '[{"time":7500,"sn":5},{"time":7800,"sn":9}]'
+    assert (middle.on_sale_time, got[None, 7500].title) == (7200, "other")

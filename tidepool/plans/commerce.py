@@ -353,12 +353,12 @@ def sales_movers(goods: DataFrame, size_s: int = 48 * 3600, step_s: int = STEP_S
         "promotion_id", "window_start", "window_end", "low_sales", "high_sales", "first_ts")
 
 
-def sales_trend(increments: DataFrame) -> DataFrame:
+def sales_trend(increments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each window's increment with the listing's sales curve so far and units since its first window.
 
     The curve is JSON text ``[{"time":E,"sn":S},...]`` of every window of the
     listing ending at or before this one. Its length grows with the listing's
-    history, as the curve is meant to.
+    history, as the curve is meant to. ``keep`` names further columns to return.
     """
     keys = ["platform_id", *G]
     w = Window.partitionBy(*keys).orderBy("window_end")
@@ -367,7 +367,7 @@ def sales_trend(increments: DataFrame) -> DataFrame:
     return increments.select(
         *keys, "window_start", "window_end", "sales_number", "sales_inc", "min_price", "start_time", "minute_key",
         F.to_json(F.collect_list(point).over(run)).alias("trend"),
-        (F.col("sales_number") - F.first("sales_number").over(run)).alias("live_inc"))
+        (F.col("sales_number") - F.first("sales_number").over(run)).alias("live_inc"), *keep)
 
 
 def product_profile(goods: DataFrame, size_s: int = 3600, step_s: int = 300) -> DataFrame:
@@ -390,15 +390,16 @@ def product_profile(goods: DataFrame, size_s: int = 3600, step_s: int = 300) ->
                    F.col("latest.title").alias("title"), F.col("latest.price").alias("price"),
                    F.col("latest.coupon").alias("coupon"), F.col("latest.promote_remark").alias("promote_remark"),
                    F.col("latest.images").alias("images"))
-    trend = sales_trend(inc)
     listing = Window.partitionBy(*keys).orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
-    joined = join_null_safe(trend, inc.select(*keys, "window_start", "latest_ts", "product_id", "title", "price",
-                                              "coupon", "promote_remark", "images"),
-                            [*keys, "window_start"], "inner")
-    return joined.select(
-        *keys, "window_start", "window_end", "product_id", "title", "price", "min_price", "coupon",
-        "promote_remark", "images", "sales_number", "sales_inc", "live_inc", "trend",
-        day_key(F.first("latest_ts").over(listing)).alias("start_date"),
+    dated = inc.select(
+        "*", day_key(F.first("latest_ts").over(listing)).alias("start_date"),
         F.first("latest_ts").over(listing).alias("on_sale_time"),
         day_key(F.max("latest_ts").over(whole)).alias("end_date"))
+    # The attributes go along instead of being joined to the curves: Spark takes the long texts for
+    # short ones and would broadcast them.
+    attributes = ("product_id", "title", "price", "coupon", "promote_remark", "images")
+    return sales_trend(dated, (*attributes, "start_date", "on_sale_time", "end_date")).select(
+        *keys, "window_start", "window_end", "product_id", "title", "price", "min_price", "coupon",
+        "promote_remark", "images", "sales_number", "sales_inc", "live_inc", "trend",
+        "start_date", "on_sale_time", "end_date")
