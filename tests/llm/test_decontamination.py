@@ -76,3 +76,23 @@ def test_repeated_words(spark):
     items = spark.createDataFrame([(7, "la " * 800), (8, "la la la end")], "item_id bigint, text string")
     found = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in decontamination.contamination(docs, items).collect()}
     assert found == {1: (5001, 5001, ["7", "8"]), 2: (3, 0, [])}
+
+
+def test_search_holds_few_segments_and_starts_no_other_workers(spark, monkeypatch):
+    search = decontamination._search
+
+    def watched(*block):
+        run, most = search(*block), decontamination.SEGMENTS_AT_ONCE
+
+        def checked(batch):
+            assert batch.num_rows <= most
+            return batch
+        return lambda batches: run(map(checked, batches))
+
+    monkeypatch.setattr(decontamination, "_search", watched)
+    # Made-up texts of a segment each, in one file.
+    docs = spark.range(5).selectExpr("id AS doc_id", "concat(repeat('filler ', 160000), 'passage ', id) AS text").coalesce(1)
+    items = spark.createDataFrame([(1, "passage 3")], "item_id long, text string")
+    assert [r.doc_id for r in contamination(docs, items).where("contaminated").collect()] == [3]
+    plan = find(build_index(docs), phrases(items, 10))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and "LogicalRDD" not in plan

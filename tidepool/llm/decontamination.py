@@ -9,6 +9,7 @@ from rare to frequent, stands at its own offset. Terms are 64-bit word hashes.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.memory import frugal
+from tidepool.llm.memory import frugal, small_batches
 from tidepool.llm.storage import stored
 from tidepool.llm.words import ALNUM, groups, hashed_words, text_bytes
 
@@ -25,6 +26,8 @@ from tidepool.llm.words import ALNUM, groups, hashed_words, text_bytes
 GAP = 4096
 PHRASES_AT_ONCE = 100_000
 HITS_AT_ONCE = 250_000
+# A segment takes about as much memory as its text, so few of them go to a worker together.
+SEGMENTS_AT_ONCE = 2
 
 INDEX_SCHEMA = ("segment bigint, doc_ids array<bigint>, n_words array<bigint>, terms binary, "
                 "counts binary, positions binary")
@@ -164,8 +167,7 @@ def find(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
     """
     if not 0 <= slop < GAP // 2:
         raise ValueError(f"slop must be between 0 and {GAP // 2}")
-    spark = index.sparkSession
-    out = spark.createDataFrame([], MATCH_SCHEMA)
+    found: list[DataFrame] = []
     block: list = []
 
     def searched(rows):
@@ -182,8 +184,12 @@ def find(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
     for row in wanted.toLocalIterator():
         block.append(row)
         if len(block) == PHRASES_AT_ONCE:
-            out, block = out.unionByName(searched(block)), []
-    return out.unionByName(searched(block)) if block else out
+            found.append(searched(block))
+            block = []
+    if block:
+        found.append(searched(block))
+    # An empty local table would start further Python workers on every executor, so only a search for nothing returns one.
+    return functools.reduce(DataFrame.unionByName, found) if found else index.sparkSession.createDataFrame([], MATCH_SCHEMA)
 
 
 def contamination(docs: DataFrame, items: DataFrame, n_words: int = 10, id_col: str = "doc_id",
@@ -198,7 +204,9 @@ def contamination(docs: DataFrame, items: DataFrame, n_words: int = 10, id_col:
     wanted = phrases(items, n_words, item_col)
     if not short_items:
         wanted = wanted.where(F.octet_length("terms") == 8 * n_words)
-    spans = stored(find(index, wanted), "benchmark-spans")
+    found = find(index, wanted)
+    with small_batches(docs.sparkSession, SEGMENTS_AT_ONCE):
+        spans = stored(found, "benchmark-spans")
     key = ["segment", "doc_pos"]
     before = Window.partitionBy(*key).orderBy("start_word", "end_word").rowsBetween(Window.unboundedPreceding, -1)
     covered = spans.withColumn("reached", F.coalesce(F.max("end_word").over(before), F.lit(0)))
