@@ -54,6 +54,17 @@ def duck(data_dir: str):
     return con
 
 
+def counted(df):
+    """The same rows, and an accumulator of how many of them jobs have read so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+    return df.mapInPandas(count, df.schema), read
+
+
 def _norm(v):
     if v is None:
         return None

@@ -13,6 +13,7 @@ from tidepool.apps import feeds, reports, traffic
 from tidepool.plans import feed_reports, ingest
 from tidepool.plans import traffic as web
 from tidepool.sources.tables import read_table
+from tests.conftest import counted
 
 GOODS = "platform_id string, promotion_id string, room_id string, live_id string, ts long, sales_number long, min_price double"
 
@@ -111,6 +112,18 @@ def test_flash_sales(spark):
     assert rows(feed_reports.flash_sale_lift(df)) == sorted(expected, key=repr)
 
 
+def test_flash_sales_read_each_snapshot_once(spark):
+    schema = GOODS + ", seckill_start_time long, seckill_end_time long, seckill_min_price double"
+    shot = lambda promotion, ts, sales: ("p1", promotion, "r", None, ts, sales, 50.0, 100, 200, None)
+    # A missing promotion id is a listing of its own, copies change nothing, and a missing counter is no level.
+    made = [shot(None, 10, 3), shot(None, 150, 9), shot(None, 150, 9), shot("a", 150, None)]
+    goods, read = counted(spark.createDataFrame(made, schema))
+    assert rows(feed_reports.flash_sale_lift(goods)) == [("p1", "a", "r", None, 100, 200, None, None, None, 50.0),
+                                                         ("p1", None, "r", None, 100, 200, 6, None, None, 50.0)]
+    assert read.value == len(made)
+    assert rows(feed_reports.flash_sale_lift(spark.createDataFrame([], schema))) == []
+
+
 def test_flash_sale_fields_are_read_from_the_feed(spark, sf001):
     assert all(0 < r.sale_start < r.sale_end for r in reports.flash_sale_lift(spark, sf001).collect())
 

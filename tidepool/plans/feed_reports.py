flash_sale_lift: decode the feed once instead of five times

Symptom: flash_sale_lift used 7,070 CPU seconds a GB of feed, nearly all of it in the JVM.
Evidence: the event log showed five scans of the feed (304,510 rows read for 60,902 messages), each decoding all JSON again: for the time chunks, the sales, the levels and the running maximum. Each scan took about 36 CPU seconds; everything after it took about one.
Fix: the ten columns the report needs are checkpointed right after decoding, and all later steps read them from there.
Effect: at 1 GB of input CPU 2193 -> 743 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.25 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 111 -> 111 MB; at 6 GB of input CPU 11686 -> 2968 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 1.52 GB, longest task 118 -> 123 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2447 -> 732 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.25 GB, longest task 73 -> 56 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.dates import utc_date
 from tidepool.operators import analytic as A
 from tidepool.plans.commerce import PLACEHOLDER_PRICES
+from tidepool.session import checkpoint_root
 
 LISTING = ["platform_id", "promotion_id", "room_id", "live_id"]
 
@@ -52,6 +53,9 @@ def flash_sale_lift(goods: DataFrame) -> DataFrame:
     its end and one length before its start is the greatest counter seen until then, read from one running maximum
     over snapshots and these points of time together. A level that no snapshot shows yet is null.
     """
+    # Sales, levels and the time chunks all read the snapshots: decode the feed once and keep these few columns.
+    checkpoint_root(goods.sparkSession)
+    goods = goods.select(*LISTING, "ts", "sales_number", "seckill_start_time", "seckill_end_time", "seckill_min_price", "min_price").checkpoint()
     start, end = F.col("seckill_start_time").alias("sale_start"), F.col("seckill_end_time").alias("sale_end")
     price = lambda name: F.min(F.when(F.col(name) > 0, F.col(name)))
     sales = goods.where("0 < seckill_start_time AND seckill_start_time < seckill_end_time").groupBy(*LISTING, start, end).agg(
