@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, counted, duck
 from tidepool.apps import commerce, reports
 from tidepool.plans import commerce as C
 from tidepool.plans import commerce_sql as S
@@ -66,6 +66,18 @@ def test_bucketed_sales_telescopes(spark):
     assert got == [(0, 2, 7), (300, 18, None)]
 
 
+@pytest.mark.parametrize("job,more", [(C.bucketed_sales, ())])
+def test_bucketed_sales_read_each_snapshot_once(spark, job, more):
+    # Made-up readings: a listing without a broadcast id, one without a promotion id, which gets no price, and a reading sent twice.
+    made = [("p", "r", None, 0, 10, 0.0, 100.0, None, 0), ("p", "r", None, 310, 30, 0.0, 100.0, None, 0),
+            ("p", "r", None, 310, 30, 0.0, 100.0, None, 0), (None, "r", "l", 0, 1, 0.0, 100.0, None, 0), (None, "r", "l", 400, 5, 0.0, 100.0, None, 0)]
+    anchors = spark.createDataFrame([("r", 50, 7, 9)], "room_id string, ts long, online_viewers int, total_viewers int")
+    goods, read = counted(_with_platform(spark.createDataFrame(made, GOODS_SCHEMA)))
+    assert [tuple(r) for r in job(goods, anchors).collect()] == [("p", "r", None, 0, 20, 100.0, 7, 9, *more)]
+    assert read.value == len(made)
+    assert job(_with_platform(spark.createDataFrame([], GOODS_SCHEMA)), anchors).collect() == []
+
+
 def test_product_profile_carries_attributes_along(spark):
     schema = ("platform_id string, promotion_id string, room_id string, live_id string, ts long, record_id long, env_pos int, "
               "item_pos int, goods_pos int, sales_number long, product_id string, title string, price double, min_price double, "

period_over_period_sales: decode the goods feed once instead of twice

Symptom: period_over_period_sales used 3,009 CPU seconds a GB of feed, nearly all of it in the JVM.
Evidence: the plan held two scans of the feed (121,804 rows read for 60,902 messages), about 37 CPU seconds each: one for the units and one for the prices. Both read the same aggregate per listing and five minutes, but different columns of it, so Spark did not share its exchange.
Fix: bucketed sales checkpoint that aggregate, with the columns they use, and read units and prices from it. This also serves bucketed_sales and the weekly, monthly and top-seller reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1119 -> 626 s, shuffle 0.13 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 58 -> 51 s, peak JVM execution memory of a task 238 -> 105 MB; at 6 GB of input CPU 5438 -> 2545 s, shuffle 0.80 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.52 GB, longest task 141 -> 122 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 1125 -> 700 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 58 -> 63 s, peak JVM execution memory of a task 84 -> 105 MB.

@@ -118,8 +118,8 @@ def listing_buckets(goods: DataFrame) -> DataFrame:
     rows with a positive platform counter and a real list price), and the
     max/min price fields over all rows and over rows with a positive platform
     counter. All are mergeable, so they are combined map-side; both bucketed
-    variants read this one aggregate (its exchange is reused), and columns a
-    job does not use are pruned away by the optimizer.
+    variants can read this one aggregate. Store it before it is read more than
+    once (see :func:`_stored_buckets`); columns that are not selected cost nothing.
     """
     counted = F.col("platform_sales_number") > 0
     real_price = ~F.floor(F.col("min_price") / 100).isin(PLACEHOLDER_PRICES)
@@ -167,6 +167,17 @@ def bucketed_platform_sales_from(buckets: DataFrame, audience: DataFrame) -> Dat
     return _sales_rows(buckets, price, audience, "plat_first_sn", "plat_last_sn", ["max_sales"])
 
 
+def _stored_buckets(goods: DataFrame, *prefixes: str) -> DataFrame:
+    """The listing buckets with the columns that one job uses, computed once.
+
+    Sales and prices both read the buckets, but other columns of them. Spark would therefore
+    not share the aggregate's exchange and would decode the feed again for the prices.
+    """
+    checkpoint_root(goods.sparkSession)
+    buckets = listing_buckets(goods)
+    return buckets.select(*G, "time_t", *[c for c in buckets.columns if c.startswith(prefixes)]).checkpoint()
+
+
 def bucketed_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     """Units sold per listing and five-minute bucket at the effective price, with the room's audience.
 
@@ -175,7 +186,7 @@ def bucketed_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     combined map-side). The promotion price rolls up from those partial rows;
     the audience is a partial aggregate per room and bucket.
     """
-    return bucketed_sales_from(listing_buckets(goods), audience_per_bucket(anchors))
+    return bucketed_sales_from(_stored_buckets(goods, "first_", "last_", "p_"), audience_per_bucket(anchors))
 
 
 def bucketed_platform_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
