@@ -66,7 +66,7 @@ def test_bucketed_sales_telescopes(spark):
     assert got == [(0, 2, 7), (300, 18, None)]
 
 
-@pytest.mark.parametrize("job,more", [(C.bucketed_sales, ())])
+@pytest.mark.parametrize("job,more", [(C.bucketed_sales, ()), (C.bucketed_platform_sales, (20,))])
 def test_bucketed_sales_read_each_snapshot_once(spark, job, more):
     # Made-up readings: a listing without a broadcast id, one without a promotion id, which gets no price, and a reading sent twice.
     made = [("p", "r", None, 0, 10, 0.0, 100.0, None, 0), ("p", "r", None, 310, 30, 0.0, 100.0, None, 0),

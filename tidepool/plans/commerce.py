bucketed_platform_sales: decode the goods feed once instead of twice

Symptom: bucketed_platform_sales used 3,676 CPU seconds a GB of feed, nearly all of it in the JVM.
Evidence: the plan held three scans of the feed (182,706 rows read for 60,902 messages). The two for goods took about 43 CPU seconds each: one for the units and one for the prices, from different columns of the same aggregate. The third, for the audience, took 5.
Fix: the aggregate per listing and five minutes is checkpointed with the columns this job uses, as bucketed sales do, and units and prices are read from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1210 -> 700 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.50 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 107 -> 117 MB; at 6 GB of input CPU 5750 -> 2889 s, shuffle 0.51 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 3.04 GB, longest task 150 -> 115 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 1 GB of input CPU 1140 -> 714 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.50 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 107 -> 117 MB.

@@ -197,7 +197,7 @@ def bucketed_platform_sales(goods: DataFrame, anchors: DataFrame) -> DataFrame:
     prefers the flash-sale price, then the platform price, then the lowest
     price. ``max_sales`` is the promotion's overall counter range.
     """
-    return bucketed_platform_sales_from(listing_buckets(goods), audience_per_bucket(anchors))
+    return bucketed_platform_sales_from(_stored_buckets(goods, "plat_", "c_", "_any_c"), audience_per_bucket(anchors))
 
 
 def latest_price_fixes(price_fixes: DataFrame) -> DataFrame:
